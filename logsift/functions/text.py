@@ -73,6 +73,21 @@ def to_java_regex(pattern: str) -> str:
     return "".join(out)
 
 
+_METACHARACTERS = set(".^$*+?()[]{}|\\")
+
+
+def literal_core(pattern: str) -> str | None:
+    """The literal text a pattern needs, if it is a literal with optional ``\\b`` anchors.
+
+    Such rules can be tested with a byte search before (or instead of) the regex engine.
+    Returns None for any other pattern.
+    """
+    core = pattern.replace("\\b", "")
+    if not core or any(ch in _METACHARACTERS for ch in core):
+        return None
+    return core
+
+
 def text_or_empty(col: Column | str) -> Column:
     """The column with null read as the empty string."""
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(""))

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsift.functions.text import text_or_empty, to_java_regex
+from logsift.functions.text import literal_core, text_or_empty, to_java_regex
 from logsift.sources.tables import collect_bounded
 
 NO_MATCH_SCORE = 0.01
@@ -29,6 +29,7 @@ EXPLICIT_MIN_SCORE = 0.55
 FALLBACK_CLASS = "normal_operation"
 
 MATCHED = "_rule_matched"
+SEARCH = "_rule_text"
 
 
 @dataclass(frozen=True)
@@ -91,9 +92,30 @@ def _materialised(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def _rule_hits(rules: RuleSet, text_col: str) -> list[Column]:
-    text = search_text(text_col)
-    return [text.rlike(to_java_regex(r.pattern)) for r in rules.rules]
+def rule_hit(text: Column, pattern: str) -> Column:
+    """Whether ``pattern`` is found in ``text``.
+
+    A literal pattern is a byte search on the UTF-8 text. A literal between word
+    boundaries is byte-searched first and only candidate lines pay for the regex, which
+    checks the boundaries. Other patterns run as regular expressions.
+    """
+    core = literal_core(pattern)
+    if core is None:
+        return text.rlike(to_java_regex(pattern))
+    found = text.contains(F.lit(core))
+    if core == pattern:
+        return found
+    return F.when(found, text.rlike(to_java_regex(pattern))).otherwise(F.lit(False))
+
+
+def _with_search_text(df: DataFrame, text_col: str) -> DataFrame:
+    """Lower-case the text once per row; every rule then searches this column."""
+    return df.withColumn(SEARCH, search_text(text_col))
+
+
+def _rule_hits(rules: RuleSet) -> list[Column]:
+    text = F.col(SEARCH)
+    return [rule_hit(text, r.pattern) for r in rules.rules]
 
 
 def _scores_from(hits: list[Column], rules: RuleSet) -> Column:
@@ -106,7 +128,8 @@ def _scores_from(hits: list[Column], rules: RuleSet) -> Column:
 
 def with_rule_matches(df: DataFrame, rules: RuleSet, text_col: str = "log") -> DataFrame:
     """Add one boolean per rule (rule_id order) telling whether its pattern is found."""
-    return _materialised(df, **{MATCHED: F.array(*_rule_hits(rules, text_col))})
+    searched = _with_search_text(df, text_col)
+    return _materialised(searched, **{MATCHED: F.array(*_rule_hits(rules))}).drop(SEARCH)
 
 
 def _largest(values: list[Column]) -> Column:
@@ -131,14 +154,15 @@ def score_rules(df: DataFrame, rules: RuleSet, text_col: str = "log", keep_match
         matched = with_rule_matches(df, rules, text_col)
         hits = [F.col(MATCHED)[k] for k in range(len(rules.rules))]
         return matched.withColumn("scores", _scores_from(hits, rules))
-    return _materialised(df, scores=_scores_from(_rule_hits(rules, text_col), rules))
+    searched = _with_search_text(df, text_col)
+    return _materialised(searched, scores=_scores_from(_rule_hits(rules), rules)).drop(SEARCH)
 
 
 def _with_decision(scored: DataFrame, rules: RuleSet, values: list[Column], answers: Column | None) -> DataFrame:
     """Probabilities, prediction index, prediction and confidence from per-class values.
 
-    Plain arithmetic per class (no lambda functions, so it stays in generated code),
-    materialised like the scores so later filters only reference the finished columns.
+    Plain arithmetic per class over the materialised scores (no lambda functions, so it
+    stays in generated code); a filter pushed through it copies only this arithmetic.
     """
     total = _left_sum(values)
     probs = F.array(*[v / total for v in values])
@@ -147,14 +171,14 @@ def _with_decision(scored: DataFrame, rules: RuleSet, values: list[Column], answ
     if answers is not None:
         index = F.when(answers, index)
     classes = F.array(*[F.lit(c) for c in rules.classes])
-    return _materialised(
-        scored,
-        probabilities=probs,
-        prediction_index=index,
-        # element_at over a literal array claims to be non-null; the guard keeps abstentions null.
-        prediction=F.when(index.isNotNull(), F.element_at(classes, index + 1)),
-        confidence=F.when(index.isNotNull(), F.element_at(probs, index + 1)),
-    )
+    # element_at over a literal array claims to be non-null; the guard keeps abstentions null.
+    return (scored
+            .withColumn("probabilities", probs)
+            .withColumn("prediction_index", index)
+            .withColumn("prediction", F.when(F.col("prediction_index").isNotNull(),
+                                             F.element_at(classes, F.col("prediction_index") + 1)))
+            .withColumn("confidence", F.when(F.col("prediction_index").isNotNull(),
+                                             F.element_at(F.col("probabilities"), F.col("prediction_index") + 1))))
 
 
 def classify_rules(df: DataFrame, rules: RuleSet, text_col: str = "log", keep_matches: bool = False) -> DataFrame:
