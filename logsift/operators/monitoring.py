@@ -44,12 +44,14 @@ def normal_source(col: Column | str) -> Column:
 def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col: str = "log_id",
                  text_col: str = "log", source_col: str = "source", event_time_col: str = "timestamp",
                  processed_at_col: str = "ingested_at", latency_ms: Column | None = None,
-                 threshold: float = ALERT_THRESHOLD, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+                 threshold: float = ALERT_THRESHOLD, extra_columns: tuple[str, ...] = (),
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """One prediction record per input row (re-delivered rows are kept).
 
     ``latency_ms`` is caller-supplied (null by default): per-row wall-clock timing has no
     meaning inside a vectorised task, so batch timings come from query metrics instead.
-    ``extra_columns`` keeps further classification columns (such as ``probabilities``).
+    ``extra_columns`` keeps further classification columns (such as ``probabilities``) and
+    ``carry`` passes input columns through unchanged.
     """
     base = logs.select(
         F.col(id_col).alias("log_id"),
@@ -57,6 +59,7 @@ def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col:
         F.col(event_time_col).cast("string").alias("event_timestamp"),
         F.col(processed_at_col).alias("processed_at"),
         text_or_empty(text_col).alias("log"),
+        *carry,
     )
     classified = classify_rules(base, rules, "log").withColumn("cleaned_log", clean_text("log"))
     enriched = enrich_causes(classified, catalog, "prediction")
@@ -69,6 +72,7 @@ def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col:
         F.lit(RULE_BACKEND).alias("model_backend"),
         (latency_ms if latency_ms is not None else F.lit(None)).cast("double").alias("latency_ms"),
         *extra_columns,
+        *carry,
     )
 
 
