@@ -140,14 +140,20 @@ def prediction_stats(history: DataFrame, counters: DataFrame) -> DataFrame:
         F.sum("predictions").alias("predictions"), F.sum("alerts").alias("alerts"))
 
 
-def run_summary(predictions: DataFrame, counters: DataFrame, backend: str) -> DataFrame:
-    """One row: this run's rows, alerts and class distribution beside the cumulative totals."""
+def run_summary(predictions: DataFrame, counters: DataFrame, backend: str, followed_col: str | None = None) -> DataFrame:
+    """One row: this run's rows, alerts and class distribution beside the cumulative totals.
+
+    With ``followed_col`` the row also lists the distinct values of that column (for
+    example the containers a run followed) as ``containers``.
+    """
+    followed = F.collect_set(followed_col) if followed_col else F.array().cast("array<string>")
     per_class = predictions.groupBy("prediction").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("alert_triggered")).alias("a"),
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("alert_triggered")).alias("a"), followed.alias("f"),
     ).withColumn("carried", F.lit(False))
     carried = counters.select(
         F.lit(None).cast("string").alias("prediction"),
-        F.col("predictions").alias("n"), F.col("alerts").alias("a"), F.lit(True).alias("carried"))
+        F.col("predictions").alias("n"), F.col("alerts").alias("a"), F.array().cast("array<string>").alias("f"),
+        F.lit(True).alias("carried"))
     this_run = ~F.col("carried")
     agg = per_class.unionByName(carried).agg(
         F.coalesce(F.sum(F.when(this_run, F.col("n"))), F.lit(0)).cast("long").alias("processed_logs"),
@@ -156,9 +162,11 @@ def run_summary(predictions: DataFrame, counters: DataFrame, backend: str) -> Da
             F.col("prediction").alias("key"), F.col("n").alias("value")))))).alias("prediction_distribution"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_predictions"),
         F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("total_alerts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("f")))).alias("containers"),
     )
-    return agg.select("processed_logs", "alerts_triggered", F.lit(backend).alias("backend"),
-                      "prediction_distribution", "total_predictions", "total_alerts")
+    cols = ["processed_logs", "alerts_triggered", F.lit(backend).alias("backend"),
+            "prediction_distribution", "total_predictions", "total_alerts"]
+    return agg.select(*cols, "containers") if followed_col else agg.select(*cols)
 
 
 def threshold_alert_counts(history: DataFrame, thresholds: DataFrame) -> DataFrame:
