@@ -17,6 +17,7 @@ from logsift import schemas
 from logsift.functions.formatting import percent_text, utc_date
 from logsift.functions.text import clean_text, text_or_empty, tokens
 from logsift.operators import reports
+from logsift.plans import sql_parts as sql
 from logsift.operators.monitoring import PREDICTION_COLUMNS, build_alerts as alerts_of, process_logs
 from logsift.operators.rules import (
     RuleSet, classify_explicit as explicit_of, classify_rules as rules_of, probability_map,
@@ -184,3 +185,99 @@ def monitor_host_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "monitor_host_logs")
     paths = write_monitoring_run(predictions(spark, data_dir), read_table(spark, data_dir, "counter_state"), out_dir)
     return spark.read.parquet(paths["predictions"]).select(*PREDICTION_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Tests compute the
+# same results this second way and compare.
+
+_HOST_TEXTS = "SELECT log_id AS id, log AS text FROM host_logs"
+
+CLEAN_LOGS_SQL = f"SELECT log_id, {sql.clean_sql('log')} AS cleaned FROM host_logs"
+
+TOKENIZE_LOGS_SQL = f"SELECT log_id, {sql.tokens_sql('log')} AS tokens FROM host_logs"
+
+SCORE_RULES_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)}
+SELECT id AS log_id, scores FROM decided"""
+
+CLASSIFY_RULES_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)}
+SELECT id AS log_id, prediction, confidence, probabilities FROM decided"""
+
+CLASSIFY_EXPLICIT_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)},
+explicit AS (
+  SELECT id, max(s) AS top, list(s / total ORDER BY class_index) AS probabilities,
+    first(cause ORDER BY s DESC, class_index) AS best,
+    max(s / total) AS best_p
+  FROM (SELECT *, sum(s) OVER (PARTITION BY id) AS total FROM grid) GROUP BY id)
+SELECT id AS log_id, CASE WHEN top >= 0.55 THEN best END AS prediction,
+  CASE WHEN top >= 0.55 THEN best_p END AS confidence, probabilities
+FROM explicit"""
+
+PREDICT_LOGS_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)}
+SELECT h.log_id, coalesce(h.log, '') AS text, d.prediction AS predicted_class, d.confidence,
+  map_from_entries(list_zip(d.class_names, d.probabilities)) AS probabilities,
+  d.confidence >= 0.5 AS is_confident
+FROM host_logs h JOIN decided d ON d.id = h.log_id"""
+
+EXPLAIN_PREDICTIONS_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)}
+SELECT p.id AS log_id, d.prediction AS predicted_class, d.confidence, p.cause AS cls, p.p AS probability,
+  false AS has_attention_weights
+FROM probs p JOIN decided d USING (id)"""
+
+TOP_K_CAUSES_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)},
+ranked AS (SELECT id, cause, p, row_number() OVER (PARTITION BY id ORDER BY p DESC, class_index DESC) AS rank
+           FROM probs)
+SELECT id AS log_id, rank::INTEGER AS rank, cause AS cls, p AS probability FROM ranked WHERE rank <= 3"""
+
+RULE_HIT_COUNTS_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)}
+SELECT r.rule_id::INTEGER AS rule_id, r.cause, count(m.id)::BIGINT AS lines,
+  count(m.id) FILTER (WHERE d.prediction = m.cause AND g.s = m.weight)::BIGINT AS decisive
+FROM cause_rules r
+LEFT JOIN matches m ON m.rule_id = r.rule_id
+LEFT JOIN decided d ON d.id = m.id
+LEFT JOIN grid g ON g.id = m.id AND g.class_index = m.class_index
+GROUP BY r.rule_id, r.cause"""
+
+UNMATCHED_LINES_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)},
+abstained AS (SELECT id FROM grid GROUP BY id HAVING max(s) < 0.55)
+SELECT {sql.clean_sql('h.log')} AS cleaned, count(*)::BIGINT AS lines, min(h.log_id) AS first_log_id,
+  count(DISTINCT h.source)::BIGINT AS sources
+FROM host_logs h JOIN abstained a ON a.id = h.log_id
+GROUP BY 1"""
+
+MONITOR_HOST_LOGS_SQL = f"""WITH {sql.rule_grid_ctes(_HOST_TEXTS)}
+SELECT h.log_id, CASE WHEN h.source IS NULL OR h.source = '' THEN 'unknown' ELSE h.source END AS source,
+  h.timestamp AS event_timestamp, h.ingested_at AS processed_at, coalesce(h.log, '') AS log,
+  {sql.clean_sql('h.log')} AS cleaned_log, d.prediction, c.label, c.severity, c.priority, c.contact,
+  c.actions AS recommended_actions, d.confidence,
+  d.confidence >= 0.7 AND d.prediction <> 'normal_operation' AS alert_triggered,
+  'heuristic' AS model_backend, NULL::DOUBLE AS latency_ms
+FROM host_logs h JOIN decided d ON d.id = h.log_id LEFT JOIN cause_catalog c ON c.cause = d.prediction"""
+
+BUILD_ALERTS_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL})
+SELECT log_id, processed_at AS timestamp, prediction AS cause, label, {sql.percent_sql('confidence')} AS confidence,
+  confidence AS confidence_raw, log, severity, priority, contact, recommended_actions
+FROM m WHERE alert_triggered"""
+
+PREDICTION_RESPONSES_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL.replace('SELECT h.log_id,', 'SELECT d.class_names, d.probabilities, h.log_id,', 1)})
+SELECT log_id, source, prediction, label, {sql.percent_sql('confidence')} AS confidence,
+  confidence AS confidence_raw, severity, priority, contact, recommended_actions, alert_triggered,
+  map_from_entries(list_zip(class_names, probabilities)) AS all_probabilities, model_backend AS backend
+FROM m"""
+
+ALERTING_CAUSES_REPORT_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL})
+SELECT prediction, severity, contact, count(*)::BIGINT AS logs,
+  count(*) FILTER (WHERE alert_triggered)::BIGINT AS alerts, avg(confidence) AS mean_confidence
+FROM m GROUP BY prediction, severity, contact"""
+
+ALERTS_PER_SOURCE_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL})
+SELECT source, prediction, count(*)::BIGINT AS alerts, min(processed_at) AS first_at, max(processed_at) AS last_at
+FROM m WHERE alert_triggered GROUP BY source, prediction"""
+
+RUN_SUMMARY_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL}),
+run AS (SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE alert_triggered)::BIGINT AS a FROM m),
+dist AS (SELECT map_from_entries(list(struct_pack(k := prediction, v := c) ORDER BY prediction)) AS d
+         FROM (SELECT prediction, count(*)::BIGINT AS c FROM m GROUP BY prediction)),
+carried AS (SELECT coalesce(sum(predictions), 0)::BIGINT AS n, coalesce(sum(alerts), 0)::BIGINT AS a FROM counter_state)
+SELECT run.n AS processed_logs, run.a AS alerts_triggered, 'heuristic' AS backend, dist.d AS prediction_distribution,
+  (run.n + carried.n)::BIGINT AS total_predictions, (run.a + carried.a)::BIGINT AS total_alerts
+FROM run, dist, carried"""
