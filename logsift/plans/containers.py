@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.operators import containers as ops
 from logsift.operators import reports
+from logsift.plans import sql_parts as sql
 from logsift.plans.monitoring import load_rules
 from logsift.sources.tables import read_table
 
@@ -56,3 +57,64 @@ def container_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def container_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.container_alert_summary(container_predictions(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Tests compute the
+# same results this second way and compare.
+
+_STRIP = f"'^{sql.SPACE}+|{sql.SPACE}+$'"
+
+PARSE_CONTAINER_LINES_SQL = """SELECT line_id, container, 'docker:' || container AS source,
+  CASE WHEN strpos(line, ' ') > 0 THEN left(line, strpos(line, ' ') - 1) END AS event_timestamp,
+  CASE WHEN strpos(line, ' ') > 0 THEN substr(line, strpos(line, ' ') + 1) ELSE line END AS message
+FROM container_lines WHERE line <> ''"""
+
+CURRENT_CONTAINERS_SQL = f"""WITH e AS (
+  SELECT entry_id, observed_at, regexp_replace(entry, {_STRIP}, '', 'g') AS t FROM container_inventory),
+f AS (SELECT entry_id, observed_at, string_split(t, chr(9)) AS parts FROM e WHERE t <> ''),
+g AS (
+  SELECT regexp_replace(parts[1], {_STRIP}, '', 'g') AS name,
+    CASE WHEN len(parts) >= 2 THEN regexp_replace(parts[2], {_STRIP}, '', 'g') ELSE 'unknown' END AS image,
+    CASE WHEN len(parts) >= 3 THEN regexp_replace(parts[3], {_STRIP}, '', 'g') ELSE 'unknown' END AS status,
+    observed_at, entry_id
+  FROM f)
+SELECT name, image, status, observed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY observed_at DESC, entry_id DESC) AS rn FROM g)
+WHERE rn = 1"""
+
+RESOLVE_CONTAINERS_SQL = f"""WITH cur AS ({CURRENT_CONTAINERS_SQL})
+SELECT l.line_id, l.container, c.image, c.status, l.line
+FROM container_lines l JOIN cur c ON c.name = l.container WHERE l.line <> ''"""
+
+CONTAINER_BACKLOG_TAIL_SQL = """SELECT container, line_id, rank::INTEGER AS rank, line FROM (
+  SELECT *, row_number() OVER (PARTITION BY container ORDER BY line_id DESC) AS rank
+  FROM container_lines WHERE line <> '')
+WHERE rank <= 50"""
+
+UNION_RAW_LOGS_SQL = f"""WITH cur AS ({CURRENT_CONTAINERS_SQL}),
+parsed AS ({PARSE_CONTAINER_LINES_SQL})
+SELECT 'host' AS origin, log_id AS id, timestamp, source, NULL::VARCHAR AS container, NULL::VARCHAR AS image,
+  NULL::VARCHAR AS status, log, 'host_logs' AS raw_source_file
+FROM host_logs
+UNION ALL
+SELECT 'container', p.line_id, p.event_timestamp, p.source, p.container, c.image, c.status, p.message,
+  'container_lines'
+FROM parsed p JOIN cur c ON c.name = p.container"""
+
+LATEST_RAW_LOGS_SQL = f"""SELECT rank::INTEGER AS rank, origin, id, event_time, source, log FROM (
+  SELECT *, row_number() OVER (ORDER BY event_time DESC NULLS LAST, origin, id DESC) AS rank
+  FROM (SELECT *, {sql.event_time_sql('timestamp')} AS event_time FROM ({UNION_RAW_LOGS_SQL})))
+WHERE rank <= 25"""
+
+_CONTAINER_TEXTS = f"""SELECT line_id AS id, message AS text FROM ({PARSE_CONTAINER_LINES_SQL})"""
+
+CONTAINER_ALERT_SUMMARY_SQL = f"""WITH {sql.rule_grid_ctes(_CONTAINER_TEXTS)},
+cur AS ({CURRENT_CONTAINERS_SQL}),
+parsed AS ({PARSE_CONTAINER_LINES_SQL}),
+rows AS (
+  SELECT p.container, coalesce(c.image, 'unknown') AS image, d.prediction, d.confidence,
+    d.confidence >= 0.7 AND d.prediction <> 'normal_operation' AS alert
+  FROM parsed p JOIN decided d ON d.id = p.line_id LEFT JOIN cur c ON c.name = p.container)
+SELECT container, image, prediction, count(*)::BIGINT AS lines, count(*) FILTER (WHERE alert)::BIGINT AS alerts,
+  max(confidence) AS max_confidence
+FROM rows GROUP BY container, image, prediction"""

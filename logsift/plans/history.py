@@ -13,6 +13,7 @@ from logsift.functions.formatting import parse_event_time, percent_text
 from logsift.operators import reports
 from logsift.operators.catalog import enrich_causes as enrich_of, severity_of
 from logsift.operators.monitoring import alert_flag, threshold_flag, with_cause_threshold
+from logsift.plans import sql_parts as sql
 from logsift.sources.tables import collect_bounded, read_table
 
 PROBABILITIES_TYPE = "map<string,double>"
@@ -67,7 +68,7 @@ def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(
                 F.struct(F.lit("Confiance").alias("title"), percent_text("confidence_raw").alias("value"),
                          F.lit(True).alias("short")),
-                F.struct(F.lit("Log").alias("title"), F.substring(F.coalesce(F.col("log"), F.lit("")), 1, LOG_EXCERPT_CHARS)
+                F.struct(F.lit("Log").alias("title"), F.substring(F.col("log"), 1, LOG_EXCERPT_CHARS)
                          .alias("value"), F.lit(False).alias("short")),
             ).alias("fields"),
         )).alias("attachments"),
@@ -149,3 +150,113 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_alerts(alert_history(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Tests compute the
+# same results this second way and compare.
+
+FLAG_ALERTS_SQL = """SELECT pred_id,
+  coalesce(confidence >= 0.7 AND prediction IS DISTINCT FROM 'normal_operation', false) AS alert
+FROM prediction_history"""
+
+_THRESHOLDED = """SELECT h.*, coalesce(t.threshold, 0.8) AS threshold
+FROM prediction_history h LEFT JOIN alert_thresholds t ON t.cause = h.prediction"""
+
+THRESHOLD_ALERTS_SQL = f"""SELECT h.pred_id, h.processed_at AS timestamp, h.prediction AS cause, h.confidence, h.log,
+  coalesce(c.severity, 'LOW') AS severity
+FROM ({_THRESHOLDED}) h LEFT JOIN cause_catalog c ON c.cause = h.prediction
+WHERE h.confidence >= h.threshold"""
+
+THRESHOLD_ALERT_COUNTS_SQL = f"""WITH f AS (
+  SELECT prediction,
+    coalesce(confidence >= 0.7 AND prediction IS DISTINCT FROM 'normal_operation', false) AS m,
+    coalesce(confidence >= threshold, false) AS t
+  FROM ({_THRESHOLDED}))
+SELECT prediction, count(*)::BIGINT AS rows, count(*) FILTER (WHERE m)::BIGINT AS monitoring_alerts,
+  count(*) FILTER (WHERE t)::BIGINT AS threshold_alerts, count(*) FILTER (WHERE m AND t)::BIGINT AS both
+FROM f GROUP BY prediction"""
+
+_TITLE = r"""array_to_string(list_transform(regexp_extract_all(replace(a.cause, '_', ' '), '(\pL+|[^\pL]+)'),
+    lambda p: CASE WHEN regexp_matches(p, '^\pL') THEN upper(p[1]) || lower(p[2:]) ELSE p END), '')"""
+
+ENRICH_CAUSES_SQL = f"""SELECT a.alert_id, a.cause,
+  CASE WHEN c.cause IS NULL THEN {_TITLE} ELSE c.label END AS label,
+  coalesce(c.severity, 'LOW') AS severity, coalesce(c.priority, 'LOW') AS priority,
+  coalesce(c.contact, 'Operations Team') AS contact,
+  CASE WHEN c.cause IS NULL THEN []::VARCHAR[] ELSE c.symptoms END AS symptoms,
+  CASE WHEN c.cause IS NULL THEN ['Investigate manually'] ELSE c.actions END AS actions
+FROM alert_history a LEFT JOIN cause_catalog c ON c.cause = a.cause"""
+
+ALERT_PAYLOADS_SQL = f"""SELECT alert_id, json_object(
+  'text', chr(128680) || ' ' || coalesce(severity, 'None') || ' - ' || cause,
+  'attachments', [json_object(
+     'color', CASE WHEN severity = 'CRITICAL' THEN 'danger' ELSE 'warning' END,
+     'fields', [json_object('title', 'Confiance', 'value', {sql.percent_sql('confidence_raw')}, 'short', true),
+                json_object('title', 'Log', 'value', left(log, 100), 'short', false)])])::VARCHAR AS payload
+FROM alert_history"""
+
+METRIC_LINES_SQL = """SELECT pred_id, 'log_anomaly_count{cause="' || prediction || '"} 1' AS line
+FROM prediction_history"""
+
+_PROBABILITY_MAP = ("CASE WHEN json_valid(probabilities) THEN "
+                    "try_cast(probabilities::JSON AS MAP(VARCHAR, DOUBLE)) END")
+
+LOAD_PREDICTION_HISTORY_SQL = f"""SELECT pred_id, source, {sql.event_time_sql('event_timestamp')} AS event_time,
+  processed_at, log, prediction, severity, confidence, {_PROBABILITY_MAP} AS probabilities,
+  alert_triggered, model_backend, latency_ms
+FROM prediction_history"""
+
+ALIGN_PROBABILITIES_SQL = f"""WITH t AS (SELECT cause, row_number() OVER (ORDER BY cause) AS i FROM counter_state),
+p AS (SELECT pred_id, {_PROBABILITY_MAP} AS m FROM prediction_history),
+g AS (SELECT p.pred_id, t.i, t.cause, coalesce(map_extract_value(p.m, t.cause), 0.0)::DOUBLE AS v
+      FROM p CROSS JOIN t),
+n AS (SELECT pred_id, i, cause, CASE WHEN tot > 0 THEN v / tot ELSE v END AS a
+      FROM (SELECT *, sum(v) OVER (PARTITION BY pred_id) AS tot FROM g))
+SELECT pred_id, list(a ORDER BY i) AS aligned, first(cause ORDER BY a DESC, i) AS prediction
+FROM n GROUP BY pred_id"""
+
+PREDICTION_STATS_SQL = """WITH fresh AS (
+  SELECT prediction AS cause, count(*) AS predictions,
+    count(*) FILTER (WHERE coalesce(alert_triggered, confidence > 0.7, false)) AS alerts
+  FROM prediction_history GROUP BY prediction),
+u AS (SELECT * FROM fresh UNION ALL SELECT cause, predictions, alerts FROM counter_state)
+SELECT cause, sum(predictions)::BIGINT AS predictions, sum(alerts)::BIGINT AS alerts FROM u GROUP BY cause"""
+
+MONITORING_KPIS_SQL = """WITH p AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE confidence >= 0.7) AS conf, avg(latency_ms) AS lat,
+    max(processed_at) AS last
+  FROM prediction_history),
+a AS (SELECT count(*) AS n, count(*) FILTER (WHERE coalesce(contains(severity, 'CRITICAL'), false)) AS crit
+      FROM alert_history)
+SELECT p.n::BIGINT AS logs_analysed, a.crit::BIGINT AS critical_alerts,
+  a.n::DOUBLE / greatest(p.n, 1) * 100.0 AS alert_rate,
+  CASE WHEN p.n > 0 THEN p.conf::DOUBLE / p.n * 100.0 ELSE 0.0 END AS confident_rate,
+  p.lat AS mean_latency_ms, p.last AS last_analysis
+FROM p, a"""
+
+CAUSE_DISTRIBUTION_SQL = """SELECT prediction, count(*)::BIGINT AS count FROM prediction_history
+GROUP BY prediction ORDER BY count DESC, prediction"""
+
+ACTIVITY_PER_SECOND_SQL = """SELECT second, count FROM (
+  SELECT date_trunc('second', processed_at) AS second, count(*)::BIGINT AS count
+  FROM prediction_history GROUP BY 1 ORDER BY 1 DESC LIMIT 30)
+ORDER BY second"""
+
+CONFIDENCE_SERIES_SQL = """SELECT pred_id, processed_at, confidence FROM (
+  SELECT * FROM prediction_history ORDER BY processed_at DESC, pred_id DESC LIMIT 50)
+ORDER BY processed_at, pred_id"""
+
+FORMAT_FOR_DISPLAY_SQL = f"""SELECT pred_id, {sql.percent_sql('confidence')} AS confidence_pct,
+  array_to_string(recommended_actions, ' | ') AS actions_text
+FROM prediction_history"""
+
+LATEST_PREDICTIONS_SQL = f"""SELECT rank::INTEGER AS rank, pred_id, processed_at, source, prediction, severity,
+  {sql.percent_sql('confidence')} AS confidence_pct, array_to_string(recommended_actions, ' | ') AS actions, log
+FROM (SELECT *, row_number() OVER (ORDER BY processed_at DESC, pred_id DESC) AS rank FROM prediction_history)
+WHERE rank <= 25"""
+
+LATEST_ALERTS_SQL = f"""SELECT rank::INTEGER AS rank, alert_id, alert_time, cause, severity, confidence,
+  array_to_string(recommended_actions, ' | ') AS actions, log
+FROM (SELECT *, row_number() OVER (ORDER BY alert_time DESC NULLS LAST, alert_id DESC) AS rank
+      FROM (SELECT *, {sql.event_time_sql('timestamp')} AS alert_time FROM alert_history))
+WHERE rank <= 25"""
