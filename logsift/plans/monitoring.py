@@ -52,6 +52,16 @@ def tokenize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_logs(spark, data_dir).select("log_id", tokens("log").alias("tokens"))
 
 
+def first_logs(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` host log rows in arrival (log_id) order; 0 means all rows.
+
+    Ordering and limiting plan as a top-n: each task keeps its own n smallest rows and one
+    task merges them, so nothing but n rows per task is ever shuffled.
+    """
+    logs = host_logs(spark, data_dir).select("log_id", "timestamp", "source", "log")
+    return logs.orderBy("log_id").limit(n) if n else logs
+
+
 # Rule classification views
 
 
@@ -192,6 +202,8 @@ def monitor_host_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 _HOST_TEXTS = "SELECT log_id AS id, log AS text FROM host_logs"
 
+FIRST_LOGS_SQL = "SELECT log_id, timestamp, source, log FROM host_logs ORDER BY log_id LIMIT 1000"
+
 CLEAN_LOGS_SQL = f"SELECT log_id, {sql.clean_sql('log')} AS cleaned FROM host_logs"
 
 TOKENIZE_LOGS_SQL = f"SELECT log_id, {sql.tokens_sql('log')} AS tokens FROM host_logs"
