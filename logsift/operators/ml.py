@@ -208,13 +208,15 @@ def load_classifier(path: str) -> TrainedClassifier | None:
 # Hybrid classification
 
 
-def score_hybrid(df: DataFrame, rules: RuleSet, trained: TrainedClassifier | None, text_col: str = "log") -> DataFrame:
+def score_hybrid(df: DataFrame, rules: RuleSet, trained, text_col: str = "log") -> DataFrame:
     """Rules first; the model sees only the rows no rule matched.
 
     Rows where the explicit rule classifier answers keep its class and confidence (backend
     'rules'). The others are scored by the model, whose probabilities are re-expressed over
     the rule classes by name and renormalised (backend 'model'). Without a model, every row
-    gets the rule classifier with its fallback (backend 'heuristic').
+    gets the rule classifier with its fallback (backend 'heuristic'). ``trained`` is a
+    ``TrainedClassifier`` or any model with ``classes`` and ``score(df, text_col)``, such as
+    a caller-supplied ``CustomModel``.
     """
     if trained is None:
         out = classify_rules(df, rules, text_col)
@@ -223,7 +225,10 @@ def score_hybrid(df: DataFrame, rules: RuleSet, trained: TrainedClassifier | Non
     answered = explicit.where(F.col("prediction").isNotNull()).withColumn("backend", F.lit("rules"))
     open_rows = explicit.where(F.col("prediction").isNull()).drop(
         "scores", "probabilities", "prediction_index", "prediction", "confidence")
-    modelled = score(open_rows, trained, text_col)
+    if isinstance(trained, TrainedClassifier):
+        modelled = score(open_rows, trained, text_col)
+    else:
+        modelled = trained.score(open_rows, text_col)
     target = list(rules.classes)
     aligned = modelled.withColumn("probabilities", align_to(F.col("probabilities"), trained.classes, target))
     index = F.array_position(F.col("probabilities"), F.array_max("probabilities")).cast("int")
