@@ -6,6 +6,8 @@ grouped aggregates, broadcast joins with small reference tables or top-n queries
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from logsift.operators import reports
 from logsift.operators.catalog import enrich_causes as enrich_of, severity_of
 from logsift.operators.monitoring import alert_flag, threshold_flag, with_cause_threshold
 from logsift.plans import sql_parts as sql
+from logsift.session import work_dir
 from logsift.sources.tables import collect_bounded, read_table
 
 PROBABILITIES_TYPE = "map<string,double>"
@@ -57,9 +60,30 @@ def enrich_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("alert_id", "cause", "label", "severity", "priority", "contact", "symptoms", "actions")
 
 
-def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One chat-webhook JSON body per stored alert (an outbox table)."""
-    a = alert_history(spark, data_dir)
+def alert_payloads(spark: SparkSession, data_dir: str, sender=None) -> DataFrame:
+    """One chat-webhook JSON body per stored alert (an outbox table).
+
+    With ``sender`` (a function taking one JSON body), every payload is also delivered from
+    the executors, partition by partition; a retried task sends its payloads again, so
+    delivery is at least once.
+    """
+    outbox = payloads_of(alert_history(spark, data_dir))
+    if sender is not None:
+        deliver_payloads(outbox, sender)
+    return outbox
+
+
+def deliver_payloads(outbox: DataFrame, sender) -> None:
+    """Send every payload with ``sender`` from the executors (at least once)."""
+    def send_partition(rows):
+        for row in rows:
+            sender(row["payload"])
+
+    outbox.select("payload").foreachPartition(send_partition)
+
+
+def payloads_of(a: DataFrame) -> DataFrame:
+    """Webhook bodies: siren, severity and cause as text; confidence and a log excerpt as fields."""
     severity = F.coalesce(F.col("severity"), F.lit("None"))
     body = F.struct(
         F.concat(F.lit(WEBHOOK_SIREN + " "), severity, F.lit(" - "), F.col("cause")).alias("text"),
@@ -76,10 +100,14 @@ def alert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("alert_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("payload"))
 
 
-def metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One exposition-format counter line per stored prediction."""
+def metric_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One exposition-format counter line per stored prediction, also written as a text file."""
     h = history(spark, data_dir)
-    return h.select("pred_id", F.format_string(METRIC_NAME + '{cause="%s"} 1', F.col("prediction")).alias("line"))
+    lines = h.select("pred_id", F.concat(F.lit(METRIC_NAME + '{cause="'), F.col("prediction"), F.lit('"} 1'))
+                     .alias("line"))
+    path = os.path.join(out_dir or work_dir(spark, "metric_lines"), "metrics")
+    lines.select("line").write.mode("overwrite").text(path)
+    return lines
 
 
 def metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:

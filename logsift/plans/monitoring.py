@@ -135,8 +135,14 @@ def monitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(spark, data_dir)
 
 
-def build_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts_of(predictions(spark, data_dir))
+def build_alerts(spark: SparkSession, data_dir: str, alert_table: str | None = None) -> DataFrame:
+    """Alert records of every flagged host log line, appended to ``alert_table``.
+
+    The table defaults to a fresh folder for this run; returns the table as written.
+    """
+    alert_table = alert_table or os.path.join(work_dir(spark, "build_alerts"), "alerts")
+    alerts_of(predictions(spark, data_dir)).write.mode("append").parquet(alert_table)
+    return spark.read.schema(schemas.ALERT).parquet(alert_table)
 
 
 def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +167,17 @@ def alerts_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alerts_per_source(predictions(spark, data_dir))
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.run_summary(predictions(spark, data_dir), read_table(spark, data_dir, "counter_state"),
-                               "heuristic")
+RUN_SUMMARY_SCHEMA = ("processed_logs long, alerts_triggered long, backend string, "
+                      "prediction_distribution map<string,long>, total_predictions long, total_alerts long")
+
+
+def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Summary of a monitoring run over the host logs, written as a replaced JSON snapshot."""
+    path = os.path.join(out_dir or work_dir(spark, "run_summary"), "run_summary")
+    summary = reports.run_summary(predictions(spark, data_dir), read_table(spark, data_dir, "counter_state"),
+                                  "heuristic")
+    summary.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(RUN_SUMMARY_SCHEMA).json(path)
 
 
 def write_monitoring_run(preds: DataFrame, counters: DataFrame, out_dir: str, backend: str = "heuristic") -> dict:

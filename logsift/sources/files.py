@@ -99,17 +99,24 @@ def typed_host_logs(raw: DataFrame) -> DataFrame:
 def land_host_logs(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Append rows whose log_id is not landed yet to ``table`` (partitioned by event_day).
 
-    Rows failing validation are also appended to ``quarantine``. Re-deliveries carry new
-    log ids and are kept. Returns the rows landed by this run.
+    Rows failing validation are also appended to ``quarantine`` (once per log_id). The
+    quarantine is written before the table, while both still show the state before this
+    run, so a run that stops part way is simply run again. Re-deliveries carry new log ids
+    and are kept. Returns the rows landed by this run.
     """
     typed = typed_host_logs(raw)
+    fresh = _not_yet_in(spark, typed, table)
+    _not_yet_in(spark, fresh.where(~F.col("valid")), quarantine).write.mode("append").parquet(quarantine)
+    fresh.write.mode("append").partitionBy("event_day").parquet(table)
+    return fresh
+
+
+def _not_yet_in(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Rows whose log_id is not in ``table`` yet (all rows when the table does not exist)."""
     try:
         landed = spark.read.parquet(table).select("log_id")
-        fresh = typed.join(landed, "log_id", "left_anti")
     except AnalysisException as exc:
         if not _missing(exc):
             raise
-        fresh = typed
-    fresh.write.mode("append").partitionBy("event_day").parquet(table)
-    fresh.where(~F.col("valid")).write.mode("append").parquet(quarantine)
-    return fresh
+        return rows
+    return rows.join(landed, "log_id", "left_anti")
