@@ -44,10 +44,17 @@ def build_session(master: str | None = None, app_name: str = "logsift",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one is created only if none is configured."""
+    """The shared checkpoint folder.
+
+    A private local folder is created only for a local master (a laptop, a test); on a
+    cluster an unset ``spark.checkpoint.dir`` is an error, since executors cannot share a
+    machine-local folder.
+    """
     context = spark.sparkContext
     root = context.getConf().get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="logsift-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
