@@ -34,9 +34,9 @@ MODEL_TYPE = "tfidf_logistic_regression"
 class ClassifierSettings:
     """Settings of one candidate classifier."""
 
-    reg_param: float = 0.001
+    reg_param: float = 0.01
     elastic_net: float = 0.0
-    max_iter: int = 100
+    max_iter: int = 30
     vocab_size: int = 1 << 18
     min_df: float = 1.0
     binary: bool = False
@@ -55,8 +55,7 @@ class TrainedClassifier:
 
 def build_pipeline(settings: ClassifierSettings, text_col: str = "log", label_col: str = "label") -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc",
-                      handleInvalid="keep"),
+        StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
         CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=settings.vocab_size,
                         minDF=settings.min_df, binary=settings.binary),

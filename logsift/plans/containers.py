@@ -10,7 +10,7 @@ from logsift.operators import containers as ops
 from logsift.operators import reports
 from logsift.plans import sql_parts as sql
 from logsift.plans.monitoring import load_rules
-from logsift.sources.tables import read_table
+from logsift.sources.tables import read_table, spread
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def latest_raw_logs(spark: SparkSession, data_dir: str, n: int = 25) -> DataFram
 
 def container_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring records of all container lines, as the container stream produces them."""
-    return ops.container_predictions(lines(spark, data_dir), current(spark, data_dir), load_rules(spark, data_dir),
+    return ops.container_predictions(spread(lines(spark, data_dir)), current(spark, data_dir), load_rules(spark, data_dir),
                                      read_table(spark, data_dir, "cause_catalog"))
 
 

@@ -24,7 +24,7 @@ from logsift.operators.rules import (
     rule_hit_counts as hits_of, score_rules as scores_of, top_k_classes,
 )
 from logsift.session import work_dir
-from logsift.sources.tables import read_table
+from logsift.sources.tables import read_table, spread
 
 
 def load_rules(spark: SparkSession, data_dir: str) -> RuleSet:
@@ -32,7 +32,8 @@ def load_rules(spark: SparkSession, data_dir: str) -> RuleSet:
 
 
 def host_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "host_logs")
+    """The host log table, spread over all cores for the regex work that follows."""
+    return spread(read_table(spark, data_dir, "host_logs"))
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def first_logs(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
     Ordering and limiting plan as a top-n: each task keeps its own n smallest rows and one
     task merges them, so nothing but n rows per task is ever shuffled.
     """
-    logs = host_logs(spark, data_dir).select("log_id", "timestamp", "source", "log")
+    logs = read_table(spark, data_dir, "host_logs").select("log_id", "timestamp", "source", "log")
     return logs.orderBy("log_id").limit(n) if n else logs
 
 

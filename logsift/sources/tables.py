@@ -39,3 +39,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """Broadcast hint only after checking the row count; larger tables join by shuffle."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over every core when it has fewer splits than cores.
+
+    A table of a few large files can arrive in fewer partitions than the cluster has task
+    slots, which leaves most cores idle during regex work. Only then is it redistributed
+    (round robin, one small shuffle); a large input already has more splits than slots and
+    is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -135,10 +135,11 @@ def test_explicit_abstains_without_a_rule(spark, rules):
     assert got[2]["prediction"] == "normal_operation"
 
 
-def test_rule_path_has_no_python_and_no_shuffle(spark, small_dir):
-    from logsift.plans import monitoring
+def test_rule_path_has_no_python_and_no_shuffle(spark, small_dir, rules):
+    from logsift.sources.tables import read_table
 
-    plan = monitoring.classify_rules(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    logs = read_table(spark, small_dir, "host_logs")
+    plan = rule_ops.classify_rules(logs, rules)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
