@@ -173,6 +173,9 @@ def build_vocab(corpus: DataFrame, id_col: str = "sample_id", text_col: str = "l
     toks = toks.where(F.col("token").isNotNull())
     per_token = toks.groupBy("token").agg(
         F.count(F.lit(1)).alias("freq"), F.min(F.struct(F.col(id_col).alias("i"), F.col("pos").alias("p"))).alias("first"))
+    # One row per distinct token; stored once in the checkpoint folder so the corpus is
+    # tokenised once, not once per pass of the ranking below.
+    per_token = per_token.checkpoint()
     top = per_token.agg(F.max("first.i").alias("m")).collect()[0]["m"]
     width = max(1, (int(top or 0) + ORDER_BUCKETS) // ORDER_BUCKETS)
     bucket = F.floor(F.col("first.i") / F.lit(width))
@@ -187,12 +190,14 @@ def encode_ids(df: DataFrame, vocab: DataFrame, id_col: str, text_col: str, max_
                carry: tuple[str, ...] = ()) -> DataFrame:
     """``ids``: the first ``max_length`` token ids of each text (unknown 1), right-padded with 0.
 
-    Tokens are exploded with their positions, looked up in the vocabulary (broadcast after
-    a size check, otherwise a shuffle join), and regrouped by row in position order.
-    ``carry`` columns (one value per id) ride along through the regrouping.
+    Rows are first hash-partitioned by id (one shuffle of the narrow input rows). Tokens
+    are then exploded with their positions, looked up in the vocabulary (broadcast after a
+    size check, otherwise a shuffle join) and regrouped by id in position order; with the
+    broadcast lookup the regrouping reuses the id partitioning, so the many exploded rows
+    are never shuffled. ``carry`` columns (one value per id) ride along.
     """
     pieces = F.slice(tokens(text_col), 1, max_length)
-    exploded = df.select(id_col, *carry, F.posexplode_outer(pieces).alias("pos", "token"))
+    exploded = df.repartition(id_col).select(id_col, *carry, F.posexplode_outer(pieces).alias("pos", "token"))
     lookup = broadcast_if_small(vocab.select("token", "token_id"))
     joined = exploded.join(lookup, "token", "left")
     entry = F.when(F.col("pos").isNotNull(), F.struct("pos", F.coalesce(F.col("token_id"), F.lit(UNK_ID)).alias("id")))
