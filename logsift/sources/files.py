@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions.formatting import parse_event_time, utc_date
+from logsift.operators.ranking import dense_rank_by
 
 # Marker for null in CSV files, so an empty string ("") and a null stay apart.
 CSV_NULL = "\\N"
@@ -82,6 +83,40 @@ def read_jsonl(spark: SparkSession, folder: str, schema: T.StructType) -> DataFr
     return df.drop("batch_id")
 
 
+# Plain text log files
+
+
+def read_text_logs(spark: SparkSession, paths: Sequence[str], ingested_at=None) -> DataFrame:
+    """Lines of many log files, each stripped of surrounding white space and tagged with its file.
+
+    Columns ``file_path, line_no, ingested_at, log``. Paths that do not exist are skipped;
+    blank lines are kept (as ''). ``line_no`` is the zero-based position of the line in its
+    file: lines are numbered inside each split of the file (a split is read in order by one
+    task) and offset by the sizes of the earlier splits, so a large file is never funnelled
+    through one task. ``ingested_at`` defaults to the time the query runs.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    present = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            present.append(p)
+    if not present:
+        return spark.createDataFrame([], "file_path string, line_no long, ingested_at timestamp, log string")
+    raw = spark.read.text(present).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        "value")
+    numbered = dense_rank_by(raw, [F.col("block"), F.col("seq")], F.col("block"), ["file_path"], "line_no")
+    stamp = ingested_at if ingested_at is not None else F.current_timestamp()
+    return numbered.select(
+        "file_path", "line_no", stamp.alias("ingested_at"),
+        F.regexp_replace("value", r"^[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+$", "")
+        .alias("log"))
+
+
 # Landed host logs
 
 

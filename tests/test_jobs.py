@@ -228,3 +228,24 @@ def test_incremental_ingest_quarantines_new_rows(spark, odd_dir, scratch):
     assert landed.count() == raw.count() == landed.select("log_id").distinct().count()
     q = spark.read.parquet(quarantine)
     assert q.count() == landed.where(~F.col("valid")).count() == q.select("log_id").distinct().count()
+
+
+def test_text_log_files(spark, small_dir, scratch):
+    from logsift.sources import files as file_ops
+
+    logs = read_table(spark, small_dir, "host_logs").where(F.col("log").isNotNull()).select(
+        "log_id", F.regexp_replace("log", r"[\r\n]", " ").alias("log"))
+    expected = sorted(r["log"] for r in logs.collect())
+    ordered = logs.orderBy("log_id").coalesce(1)
+    # One file in log_id order, with two blank lines appended.
+    blank = spark.createDataFrame([(10**12, ""), (10**12 + 1, "   ")], "log_id long, log string")
+    ordered.unionByName(blank).orderBy("log_id").coalesce(1).select("log").write.text(f"{scratch}/a")
+    got = file_ops.read_text_logs(spark, [f"{scratch}/a", f"{scratch}/missing"])
+    rows = got.orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == list(range(len(expected) + 2))
+    stripped = [r["log"] for r in rows]
+    assert stripped[-2:] == ["", ""]
+    assert sorted(stripped[:-2]) == sorted(e.strip(" \t") for e in expected)
+    first = [r["log"] for r in logs.orderBy("log_id").limit(3).collect()]
+    assert stripped[:3] == [x.strip(" \t") for x in first]
+    assert file_ops.read_text_logs(spark, [f"{scratch}/missing"]).count() == 0
