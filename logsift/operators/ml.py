@@ -207,7 +207,8 @@ def load_classifier(path: str) -> TrainedClassifier | None:
 # Hybrid classification
 
 
-def score_hybrid(df: DataFrame, rules: RuleSet, trained, text_col: str = "log") -> DataFrame:
+def score_hybrid(df: DataFrame, rules: RuleSet, trained, text_col: str = "log",
+                 stage_dir: str | None = None) -> DataFrame:
     """Rules first; the model sees only the rows no rule matched.
 
     Rows where the explicit rule classifier answers keep its class and confidence (backend
@@ -216,11 +217,19 @@ def score_hybrid(df: DataFrame, rules: RuleSet, trained, text_col: str = "log")
     gets the rule classifier with its fallback (backend 'heuristic'). ``trained`` is a
     ``TrainedClassifier`` or any model with ``classes`` and ``score(df, text_col)``, such as
     a caller-supplied ``CustomModel``.
+
+    The answered and the open rows are two branches over the same rule pass. With
+    ``stage_dir`` (a fresh folder on shared storage) the rule pass is written there once
+    and both branches read it, so every pattern runs once per line; without it each branch
+    evaluates the rules.
     """
     if trained is None:
         out = classify_rules(df, rules, text_col)
         return out.withColumn("backend", F.lit("heuristic"))
     explicit = classify_explicit(df, rules, text_col)
+    if stage_dir is not None:
+        explicit.drop("scores").write.parquet(stage_dir)
+        explicit = explicit.sparkSession.read.parquet(stage_dir)
     answered = explicit.where(F.col("prediction").isNotNull()).withColumn("backend", F.lit("rules"))
     open_rows = explicit.where(F.col("prediction").isNull()).drop(
         "scores", "probabilities", "prediction_index", "prediction", "confidence")
