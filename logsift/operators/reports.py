@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.formatting import join_actions, parse_event_time, percent_text
 from logsift.operators.monitoring import (
-    ALERT_THRESHOLD, alert_flag, counter_alert_flag, threshold_flag, with_cause_threshold,
+    ALERT_THRESHOLD, alert_flag, counter_alert_flag, normal_source, threshold_flag, with_cause_threshold,
 )
 
 CRITICAL_MARK = "CRITICAL"
@@ -191,3 +191,19 @@ def container_alert_summary(container_predictions: DataFrame) -> DataFrame:
         F.count_if(F.col("alert_triggered")).alias("alerts"),
         F.max("confidence").alias("max_confidence"),
     )
+
+
+def redelivered_lines(logs: DataFrame) -> DataFrame:
+    """Per source: rows, distinct lines and re-deliveries.
+
+    A re-delivery repeats an earlier row's timestamp, source, log and file_path. Lines are
+    counted by a grouped aggregate (partial counts per task, so a hot line or host is
+    pre-aggregated before the shuffle); each line's extra copies are then summed per
+    source, with null or empty sources as 'unknown'.
+    """
+    per_line = logs.groupBy("source", "timestamp", "log", "file_path").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy(normal_source("source").alias("source")).agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum(F.col("n") - 1).cast("long").alias("redelivered"),
+    )

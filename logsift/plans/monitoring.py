@@ -172,6 +172,16 @@ RUN_SUMMARY_SCHEMA = ("processed_logs long, alerts_triggered long, backend strin
                       "prediction_distribution map<string,long>, total_predictions long, total_alerts long")
 
 
+def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collector re-deliveries per host: rows that repeat an earlier row's line exactly.
+
+    Monitoring keeps re-delivered rows (each gets its own prediction and possibly its own
+    alert), so this report sizes the duplicate alerting per host.
+    """
+    logs = read_table(spark, data_dir, "host_logs").select("source", "timestamp", "log", "file_path")
+    return reports.redelivered_lines(logs)
+
+
 def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summary of a monitoring run over the host logs, written as a replaced JSON snapshot."""
     path = os.path.join(out_dir or work_dir(spark, "run_summary"), "run_summary")
@@ -300,6 +310,11 @@ ALERTS_PER_SOURCE_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL})
 SELECT source, prediction, count(*)::BIGINT AS alerts, min(processed_at) AS first_at, max(processed_at) AS last_at
 FROM m WHERE alert_triggered GROUP BY source, prediction"""
 
+REDELIVERED_LINES_SQL = """SELECT CASE WHEN source IS NULL OR source = '' THEN 'unknown' ELSE source END AS source,
+  sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_lines, sum(n - 1)::BIGINT AS redelivered
+FROM (SELECT source, timestamp, log, file_path, count(*) AS n FROM host_logs GROUP BY source, timestamp, log, file_path)
+GROUP BY 1"""
+
 RUN_SUMMARY_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL}),
 run AS (SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE alert_triggered)::BIGINT AS a FROM m),
 dist AS (SELECT map_from_entries(list(struct_pack(k := prediction, v := c) ORDER BY prediction)) AS d
