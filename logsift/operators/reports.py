@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logsift.functions.formatting import join_actions, parse_event_time, percent_text
+from logsift.functions.formatting import join_actions, parse_event_time, percent_text, utc_date
 from logsift.operators.monitoring import (
     ALERT_THRESHOLD, alert_flag, counter_alert_flag, normal_source, threshold_flag, with_cause_threshold,
 )
@@ -207,3 +207,24 @@ def redelivered_lines(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_lines"),
         F.sum(F.col("n") - 1).cast("long").alias("redelivered"),
     )
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_arrivals(logs: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per source and UTC event day: rows with a parseable event time, late rows and the largest delay.
+
+    A row is late when it was ingested more than ``late_after_seconds`` after its event
+    time; such rows are what a streaming watermark must wait for. Rows without a parseable
+    event time are left out. One grouped aggregate with partial aggregation per task.
+    """
+    event_time = parse_event_time("timestamp")
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    timed = logs.select(normal_source("source").alias("source"), "ingested_at", event_time.alias("event_time")) \
+        .where(F.col("event_time").isNotNull()).withColumn("delay_s", delay)
+    return timed.groupBy("source", utc_date("event_time").alias("event_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("delay_s") > F.lit(float(late_after_seconds))).alias("late"),
+        F.max("delay_s").alias("max_delay_s"),
+    )

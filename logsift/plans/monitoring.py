@@ -182,6 +182,12 @@ def redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.redelivered_lines(logs)
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows ingested more than an hour after their event time, per host and event day."""
+    logs = read_table(spark, data_dir, "host_logs").select("source", "timestamp", "ingested_at")
+    return reports.late_arrivals(logs)
+
+
 def run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summary of a monitoring run over the host logs, written as a replaced JSON snapshot."""
     path = os.path.join(out_dir or work_dir(spark, "run_summary"), "run_summary")
@@ -315,6 +321,15 @@ REDELIVERED_LINES_SQL = """SELECT CASE WHEN source IS NULL OR source = '' THEN '
 FROM (SELECT source, timestamp, log, file_path, count(*) AS n FROM host_logs GROUP BY source, timestamp, log, file_path)
 GROUP BY 1"""
 
+LATE_ARRIVALS_SQL = f"""WITH t AS (
+  SELECT CASE WHEN source IS NULL OR source = '' THEN 'unknown' ELSE source END AS source, ingested_at,
+    {sql.event_time_sql('timestamp')} AS event_time
+  FROM host_logs)
+SELECT source, CAST(event_time AS DATE) AS event_day, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(event_time)) / 1000000.0 > 3600)::BIGINT AS late,
+  max((epoch_us(ingested_at) - epoch_us(event_time)) / 1000000.0) AS max_delay_s
+FROM t WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
 RUN_SUMMARY_SQL = f"""WITH m AS ({MONITOR_HOST_LOGS_SQL}),
 run AS (SELECT count(*)::BIGINT AS n, count(*) FILTER (WHERE alert_triggered)::BIGINT AS a FROM m),
 dist AS (SELECT map_from_entries(list(struct_pack(k := prediction, v := c) ORDER BY prediction)) AS d
