@@ -249,3 +249,15 @@ def test_text_log_files(spark, small_dir, scratch):
     first = [r["log"] for r in logs.orderBy("log_id").limit(3).collect()]
     assert stripped[:3] == [x.strip(" \t") for x in first]
     assert file_ops.read_text_logs(spark, [f"{scratch}/missing"]).count() == 0
+
+
+def test_encoding_shuffles_input_rows_once(spark, small_dir, scratch):
+    vocab_path = f"{scratch}/vocab"
+    dataset.build_vocab(spark, small_dir).write.parquet(vocab_path)
+    logs = read_table(spark, small_dir, "host_logs").select("log_id", "log")
+    encoded = data_ops.encode_ids(logs, spark.read.parquet(vocab_path), "log_id", "log")
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    # One hash exchange (the narrow input rows by id); the vocabulary is broadcast.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastExchange" in plan
+    assert all(len(r["ids"]) == 256 for r in encoded.collect())
