@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logsift import schemas
+from logsift.plans import sql_parts as sql
 from logsift.session import work_dir
 from logsift.sources import files
 from logsift.sources.tables import read_table
@@ -42,3 +43,16 @@ def write_predictions_jsonl(spark: SparkSession, data_dir: str, out_dir: str | N
     files.write_jsonl(rows, folder, batch_id)
     schema = T.StructType([f for f in schemas.PREDICTION_HISTORY.fields if f.name in JSONL_COLUMNS])
     return files.read_jsonl(spark, folder, schema).select(*JSONL_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names). Tests compute the
+# same results this second way and compare.
+
+INGEST_HOST_LOGS_SQL = f"""SELECT log_id, ingested_at, file_path, timestamp, event_time,
+  CAST(coalesce(event_time, ingested_at) AS DATE) AS event_day, source, coalesce(log, '') AS log,
+  event_time IS NOT NULL AS valid
+FROM (SELECT *, {sql.event_time_sql('timestamp')} AS event_time FROM host_logs)"""
+
+WRITE_READ_LOG_CSV_SQL = "SELECT log_id, timestamp, source, coalesce(log, '') AS log FROM host_logs"
+
+WRITE_PREDICTIONS_JSONL_SQL = f"SELECT {', '.join(JSONL_COLUMNS)} FROM prediction_history"
