@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.text import char_count, clean_text, tokens, word_count
 from logsift.operators.ranking import dense_rank_by, hash_bucket, hash_order_key
+from logsift.session import checkpoint_root
 from logsift.sources.tables import broadcast_if_small
 
 PAD, PAD_ID = "<PAD>", 0
@@ -175,6 +176,7 @@ def build_vocab(corpus: DataFrame, id_col: str = "sample_id", text_col: str = "l
         F.count(F.lit(1)).alias("freq"), F.min(F.struct(F.col(id_col).alias("i"), F.col("pos").alias("p"))).alias("first"))
     # One row per distinct token; stored once in the checkpoint folder so the corpus is
     # tokenised once, not once per pass of the ranking below.
+    checkpoint_root(spark)
     per_token = per_token.checkpoint()
     top = per_token.agg(F.max("first.i").alias("m")).collect()[0]["m"]
     width = max(1, (int(top or 0) + ORDER_BUCKETS) // ORDER_BUCKETS)
