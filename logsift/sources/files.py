@@ -147,11 +147,21 @@ def land_host_logs(spark: SparkSession, raw: DataFrame, table: str, quarantine:
 
 
 def _not_yet_in(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Rows whose log_id is not in ``table`` yet (all rows when the table does not exist)."""
+    """Rows whose log_id is not in ``table`` yet (all rows when the table does not exist).
+
+    Only landed ids inside the new rows' id range can match. That range (two scalars) is
+    pushed into the scan of the landed table, where Parquet statistics skip every row
+    group outside it, so an incremental run does not shuffle the ids of everything landed
+    before.
+    """
     try:
         landed = spark.read.parquet(table).select("log_id")
     except AnalysisException as exc:
         if not _missing(exc):
             raise
         return rows
-    return rows.join(landed, "log_id", "left_anti")
+    lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
+    if lo is None:
+        return rows
+    nearby = landed.where(F.col("log_id").between(F.lit(lo), F.lit(hi)))
+    return rows.join(nearby, "log_id", "left_anti")
