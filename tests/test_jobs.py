@@ -261,3 +261,12 @@ def test_encoding_shuffles_input_rows_once(spark, small_dir, scratch):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastExchange" in plan
     assert all(len(r["ids"]) == 256 for r in encoded.collect())
+
+
+def test_vocabulary_ignores_partitioning(spark, medium_dir):
+    table = read_table(spark, medium_dir, "labelled_logs")
+    a = sorted(data_ops.build_vocab(table).collect())
+    b = sorted(data_ops.build_vocab(table.repartition(11)).collect())
+    assert a == b
+    ids = {r["token_id"] for r in a}
+    assert len(ids) == len(a) and {0, 1} <= ids
