@@ -270,3 +270,39 @@ def test_vocabulary_ignores_partitioning(spark, medium_dir):
     assert a == b
     ids = {r["token_id"] for r in a}
     assert len(ids) == len(a) and {0, 1} <= ids
+
+
+def test_custom_model_sees_only_unmatched_lines(spark, small_dir, scratch):
+    import json
+    import uuid
+
+    import numpy as np
+
+    from logsift.operators import custom, ml
+
+    seen_dir = f"{scratch}/seen"
+    os.makedirs(seen_dir)
+    classes = ["disk_full", "normal_operation"]
+
+    def make_predict_fn():
+        def predict(texts):
+            with open(os.path.join(seen_dir, uuid.uuid4().hex), "w") as fh:
+                json.dump([str(t) for t in texts], fh)
+            return np.tile(np.array([0.25, 0.75]), (len(texts), 1))
+        return predict
+
+    model = custom.CustomModel(make_predict_fn, classes, batch_size=64)
+    rules = monitoring.load_rules(spark, small_dir)
+    logs = read_table(spark, small_dir, "host_logs").select("log_id", "log")
+    out = ml.score_hybrid(logs, rules, model, stage_dir=f"{scratch}/stage").collect()
+    seen = []
+    for name in os.listdir(seen_dir):
+        with open(os.path.join(seen_dir, name)) as fh:
+            seen.extend(json.load(fh))
+    explicit = {r["log_id"]: r for r in monitoring.classify_explicit(spark, small_dir).collect()}
+    texts = {r["log_id"]: r["log"] or "" for r in logs.collect()}
+    unmatched = sorted(texts[k] for k, e in explicit.items() if e["prediction"] is None)
+    assert sorted(seen) == unmatched
+    modelled = [r for r in out if r["backend"] == "model"]
+    assert len(modelled) == len(unmatched)
+    assert all(r["prediction"] == "normal_operation" and abs(r["confidence"] - 0.75) < 1e-12 for r in modelled)
