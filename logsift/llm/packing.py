@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsift.llm.tokens import ID_BYTES, TextEncoder
+from logsift.llm.tokens import ID_BYTES, text_encoder
 from logsift.operators.ranking import dense_rank_by
 from logsift.session import work_dir
 
@@ -44,7 +44,7 @@ def cut_documents(docs: DataFrame, capacity: int, tokenizer_file: str, end_id: i
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         for batch in batches:
             at = 0
             for flat, counts in encoder.encode(batch.column("text")):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import range_coder
-from logsift.llm.tokens import ID_BYTES, TextEncoder
+from logsift.llm.tokens import ID_BYTES, text_encoder
 
 BLOCK_IDS = 1 << 21
 BLOCK_SCHEMA = ("shard int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     document, whichever is larger.
     """
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, encoder = TaskContext.get().partitionId(), TextEncoder(tokenizer_file)
+        shard, encoder = TaskContext.get().partitionId(), text_encoder(tokenizer_file)
         start, held, doc_ids, lengths, ids = 0, 0, [], [], []
         for batch in batches:
             at = 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ SEPARATOR = "\x01"
 WORDS_PER_CALL = 4_000
 SLICE_BYTES = 32_000_000
 SPECIAL_TOKEN = "<|"
+WORD_END = "</w>"
+LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def default_tokenizer() -> str:
@@ -39,10 +42,19 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.separator = self._encode(SEPARATOR)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_encode_words``, faster, for words of letters: only their last id ends a word."""
+        ids = self._encode(" ".join(words))
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_words(words)
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and how many each word has."""
         if len(self.separator) == 1:
@@ -70,15 +82,25 @@ class TextEncoder:
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.replace_substring(texts, "\n", " ")
         texts = pc.if_else(pc.match_substring(texts, SPECIAL_TOKEN), texts, pc.ascii_lower(texts))
-        lists = pc.split_pattern(pc.replace_substring_regex(texts, "([a-z])([.,] )", r"\1 \2"), " ")
+        lists = pc.split_pattern(pc.replace_substring_regex(texts, f"([{LATIN_LETTERS}])([.,] )", r"\1 \2"), " ")
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        coded = [self._encode_words(distinct[i:i + WORDS_PER_CALL]) for i in range(0, len(distinct), WORDS_PER_CALL)]
+        plain = pc.utf8_is_alpha(words.dictionary).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        distinct, n = words.dictionary.take(pa.array(order)).to_pylist(), int(plain.sum())
+        coded = [encode(distinct[i:min(stop, i + WORDS_PER_CALL)])
+                 for encode, first, stop in ((self._encode_letters, 0, n), (self._encode_words, n, len(distinct)))
+                 for i in range(first, stop, WORDS_PER_CALL)]
         lengths = np.concatenate([n for _, n in coded])
         table = pa.LargeListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64()), pa.array(np.concatenate([i for i, _ in coded])))
-        codes = words.indices
-        ids = table.take(codes).flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(lengths[codes.to_numpy()])])
+        codes = np.argsort(order)[words.indices.to_numpy()]
+        ids = table.take(pa.array(codes)).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[codes])])
         per_text = np.diff(ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
         return ids, per_text
+
+
+@cache
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of a vocabulary, loaded once in each Python worker."""
+    return TextEncoder(tokenizer_file)
