@@ -23,7 +23,9 @@ MAX_LANES = 4096
 GUESS_BITS = 16
 CONTEXT_BITS = 18
 SEEN = 16
-RENEW_EVERY = 16
+STATES = 8 * 8 * 2 * 32
+RENEW_EVERY = 64
+LONGER = np.array([1, 2, 3, 4, 5, 6, 7, 7], dtype=np.int8)
 WORD = np.uint64(32)
 WORD_MASK = np.uint64(0xFFFFFFFF)
 LEAST_RANGE = np.uint64(1 << 31)
@@ -44,8 +46,10 @@ class Model:
         self.after_two = np.zeros(1 << CONTEXT_BITS, dtype=np.int32)
         self.held_one = np.zeros(1 << CONTEXT_BITS, dtype=np.int8)
         self.held_two = np.zeros(1 << CONTEXT_BITS, dtype=np.int8)
-        self.right = np.ones(8 * 8 * 2 * 32, dtype=np.int64)
-        self.tried = np.full(8 * 8 * 2 * 32, 3, dtype=np.int64)
+        self.evidence = 64 * np.arange(64).reshape(8, 8)
+        self.right = np.ones(STATES, dtype=np.int64)
+        self.tried = np.full(STATES, 3, dtype=np.int64)
+        self.chance = self._chances()
         self.last = np.zeros(lanes, dtype=np.int64)
         self.before_last = np.zeros(lanes, dtype=np.int64)
 
@@ -60,6 +64,10 @@ class Model:
         self.total = self.ends[-1]
         self.level = np.frexp(self.counts.astype(np.float64))[1].astype(np.int16)
 
+    def _chances(self) -> np.ndarray:
+        """Probability of each state, in units of 2**-16, that the guess is right."""
+        return np.clip((self.right << GUESS_BITS) // self.tried, 32, (1 << GUESS_BITS) - 32).astype(np.uint64)
+
     def size(self, ids: np.ndarray) -> np.ndarray:
         """Order-0 frequency of ``ids`` when the frequencies were last renewed."""
         return self.ends[ids] - self.starts[ids]
@@ -72,17 +80,16 @@ class Model:
         held_one, held_two = self.held_one[self.one], self.held_two[self.two]
         from_one = self.after_one[self.one]
         guess = np.where(held_two > 0, self.after_two[self.two], from_one)
-        self.state = ((held_two.astype(np.int32) * 8 + held_one) * 2 + (guess == from_one)) * 32 + self.level[guess]
-        chance = (self.right[self.state] << GUESS_BITS) // self.tried[self.state]
-        return guess, np.clip(chance, 32, (1 << GUESS_BITS) - 32).astype(np.uint64)
+        self.state = self.evidence[held_two, held_one] + 32 * (guess == from_one) + self.level[guess]
+        return guess, self.chance[self.state]
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         """Take in the ids that followed."""
-        self.tried += np.bincount(self.state, minlength=len(self.tried))
-        self.right += np.bincount(self.state[hit], minlength=len(self.right))
+        self.tried += np.bincount(self.state, minlength=STATES)
+        self.right += np.bincount(self.state[hit], minlength=STATES)
+        self.chance = self._chances()
         for context, after, held in ((self.one, self.after_one, self.held_one), (self.two, self.after_two, self.held_two)):
-            kept = after[context] == ids
-            held[context] = np.where(kept, np.minimum(held[context] + 1, 7), 1)
+            held[context] = np.where(after[context] == ids, LONGER[held[context]], 1)
             after[context] = ids
         self.before_last, self.last = self.last, ids
         self.coded.append(ids)
