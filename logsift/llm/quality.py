@@ -14,8 +14,6 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -26,6 +24,7 @@ from logsift.llm.measures import held_out, shares, training_rows
 FOLDS, FOLD = 3, 1
 PAIRS = 40_000
 STEEPEST = 30.0
+SHRINKAGE = 1e-3
 
 
 def measure(text: str | None) -> list[float]:
@@ -49,6 +48,20 @@ def _measures(texts: pa.Array) -> pa.Array:
     return pa.array([measure(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
 
+def fit_preferences(differences: np.ndarray) -> np.ndarray:
+    """Weights that make the better document of each pair (better minus worse measures) win: logistic loss, by Newton's method."""
+    weights, shrink = np.zeros(differences.shape[1]), SHRINKAGE * np.eye(differences.shape[1])
+    for _ in range(25):
+        wins = 1 / (1 + np.exp(-np.clip(differences @ weights, -STEEPEST, STEEPEST)))
+        slope = differences.T @ (1 - wins) / len(differences) - shrink @ weights
+        curve = (differences * (wins * (1 - wins))[:, None]).T @ differences / len(differences) + shrink
+        step = np.linalg.solve(curve, slope)
+        weights = weights + step
+        if abs(step).max() < 1e-6:
+            break
+    return weights
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """Learn from the labelled documents outside the held-out fold.
 
@@ -57,22 +70,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     The measures of the training rows, which are bounded in number, come to the driver to be
     paired at random.
     """
-    rows = training_rows(docs, labels, "quality", FOLDS, FOLD).select("label", _measures("text").alias("measures")).toPandas()
-    good = rows.label.to_numpy() == 1
+    rows = training_rows(docs, labels, "quality", FOLDS, FOLD).select("label", _measures("text").alias("measures")).collect()
+    good = np.array([row.label == 1 for row in rows], dtype=bool)
     if good.all() or not good.any():
         constant = float(good.mean()) if len(good) else 1.0
         return lambda text: F.lit(constant)
-    values = np.stack(rows.measures.to_numpy())
+    values = np.array([row.measures for row in rows])
     values, good = values[order := np.lexsort(values.T)], good[order]
     draw = np.random.default_rng(3)
     better, worse = (draw.choice(np.flatnonzero(side), PAIRS) for side in (good, ~good))
-    won = np.arange(PAIRS) % 2
-    differences = (values[better] - values[worse]) * (2 * won - 1)[:, None]
-    pairs = docs.sparkSession.createDataFrame(
-        pa.table({"label": won.astype(float), "difference": pa.array(list(differences), pa.list_(pa.float64()))}))
-    fitted = LogisticRegression(featuresCol="features", fitIntercept=False, regParam=1e-3, maxIter=100).fit(
-        pairs.select("label", array_to_vector("difference").alias("features")))
-    weights = fitted.coefficients.toArray()
+    weights = fit_preferences(values[better] - values[worse])
     scores = np.sort(values @ weights)
     cut = int((~good).sum())
     threshold = (scores[cut - 1] + scores[cut]) / 2
