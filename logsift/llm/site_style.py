@@ -121,6 +121,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return pa.array([page_blocks(page.as_py()) for page in html], kind)
 
     parsed = stored(pages.select("page_id", "url", split_url(F.col("url"))[0].alias("host"), blocks("html").alias("blocks")), "page-blocks")
+    doubtful = F.exists("blocks", lambda b: ~b["article"])
     kept = F.filter("blocks", lambda b: b["article"] | F.col("paths").isNull() | ~F.array_contains("paths", b["path"]))
-    return parsed.join(unimportant_nodes(parsed), "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
+    cut = parsed.where(doubtful).join(unimportant_nodes(parsed), "host", "left").select("page_id", "url", kept.alias("blocks"))
+    return parsed.where(~doubtful).select("page_id", "url", "blocks").union(cut).select(
+        "page_id", "url", F.array_join(F.transform("blocks", lambda b: b["text"]), " ").alias("text"))
