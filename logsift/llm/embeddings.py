@@ -37,8 +37,10 @@ def fit_cells(vectors: DataFrame, seed: int = 11) -> np.ndarray:
 
     The number of cells follows the number of vectors up to MAX_CELLS.
     """
-    n = vectors.count()
-    cells = max(1, min(MAX_CELLS, n // VECTORS_PER_CELL))
+    n, length = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    cells = min(MAX_CELLS, n // VECTORS_PER_CELL)
+    if cells < 2:
+        return np.zeros((1, length))
     sample = vectors.orderBy(F.xxhash64("vector"), "item").limit(SAMPLE_VECTORS).select(array_to_vector("vector").alias("features"))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(stored(sample, "sample"))
     centres = np.array(model.clusterCenters())
