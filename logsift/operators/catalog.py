@@ -1,4 +1,4 @@
-"""Cause catalog enrichment: a broadcast left join with defaults for unknown causes."""
+"""Cause catalog enrichment: a left join with defaults for unknown causes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.formatting import title_words
-from logsift.sources.tables import broadcast_if_small
 
 DEFAULT_SEVERITY = "LOW"
 DEFAULT_PRIORITY = "LOW"
@@ -22,13 +21,13 @@ def enrich_causes(df: DataFrame, catalog: DataFrame, cause_col: str = "cause", p
 
     Known causes take the catalog's values; unknown ones get a label made from the cause
     name, LOW severity and priority, the operations contact, no symptoms and one action.
-    The catalog is broadcast after a size check, so the large side is never shuffled.
+    The catalog is small enough for Spark to broadcast, so the large side is not shuffled.
     """
     cat = catalog.select(
         F.col("cause").alias("_cat_cause"),
         *[F.col(c).alias(f"_cat_{c}") for c in DETAIL_COLUMNS],
     )
-    joined = df.join(broadcast_if_small(cat), F.col(cause_col) == F.col("_cat_cause"), "left")
+    joined = df.join(cat, F.col(cause_col) == F.col("_cat_cause"), "left")
     known = F.col("_cat_cause").isNotNull()
     defaults = {
         "label": title_words(F.col(cause_col)),
@@ -46,5 +45,5 @@ def enrich_causes(df: DataFrame, catalog: DataFrame, cause_col: str = "cause", p
 def severity_of(df: DataFrame, catalog: DataFrame, cause_col: str, out_col: str = "severity") -> DataFrame:
     """Add the catalog severity of ``cause_col``, LOW when the cause is unknown."""
     cat = catalog.select(F.col("cause").alias("_sev_cause"), F.col("severity").alias("_sev"))
-    joined = df.join(broadcast_if_small(cat), F.col(cause_col) == F.col("_sev_cause"), "left")
+    joined = df.join(cat, F.col(cause_col) == F.col("_sev_cause"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_sev"), F.lit(DEFAULT_SEVERITY))).drop("_sev_cause", "_sev")

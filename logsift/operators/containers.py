@@ -11,7 +11,6 @@ from logsift.functions.formatting import parse_event_time
 from logsift.functions.text import SPACE
 from logsift.operators.monitoring import process_logs
 from logsift.operators.rules import RuleSet
-from logsift.sources.tables import broadcast_if_small
 
 UNKNOWN = "unknown"
 SOURCE_PREFIX = "docker:"
@@ -36,7 +35,7 @@ def parse_container_lines(lines: DataFrame, fallback_time: str | None = None) ->
     if fallback_time is None:
         no_space_time = F.lit(None).cast("string")
     else:
-        no_space_time = F.date_format(F.col(fallback_time), ISO_UTC_MICROS)
+        no_space_time = F.date_format(F.to_utc_timestamp(fallback_time, F.current_timezone()), ISO_UTC_MICROS)
     return lines.where(line != F.lit("")).withColumns({
         "source": F.concat(F.lit(SOURCE_PREFIX), F.col("container")),
         "event_timestamp": F.when(has_space, F.substring(line, F.lit(1), cut - 1)).otherwise(no_space_time),
@@ -69,10 +68,10 @@ def resolve_containers(lines: DataFrame, current: DataFrame, names: Sequence[str
 
     With no names, every inventoried container is selected (an inner join does selection
     and tagging at once); otherwise exactly the named ones, 'unknown' where not inventoried.
-    The inventory side is small and broadcast after a size check, so hot containers never
+    Spark broadcasts the inventory side while it is small, so hot containers do not
     skew a shuffle.
     """
-    inv = broadcast_if_small(current.select(F.col("name").alias("_name"), "image", "status"))
+    inv = current.select(F.col("name").alias("_name"), "image", "status")
     non_empty = lines.where(F.col("line") != F.lit(""))
     if names:
         chosen = non_empty.where(F.col("container").isin(list(names)))
@@ -126,7 +125,7 @@ def container_predictions(lines: DataFrame, current: DataFrame, rules: RuleSet,
     Image and status come from the current inventory ('unknown' if the name has none); a
     line with no space takes its arrival time as event time.
     """
-    inv = broadcast_if_small(current.select(F.col("name").alias("_name"), "image", "status"))
+    inv = current.select(F.col("name").alias("_name"), "image", "status")
     parsed = parse_container_lines(lines, fallback_time="ingested_at")
     tagged = parsed.join(inv, F.col("container") == F.col("_name"), "left").withColumns({
         "image": F.coalesce(F.col("image"), F.lit(UNKNOWN)),

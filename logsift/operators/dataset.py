@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from logsift.functions.text import char_count, clean_text, tokens, word_count
 from logsift.operators.ranking import dense_rank_by, hash_bucket, hash_order_key
 from logsift.session import checkpoint_root
-from logsift.sources.tables import broadcast_if_small
 
 PAD, PAD_ID = "<PAD>", 0
 UNK, UNK_ID = "<UNK>", 1
@@ -112,8 +111,8 @@ def length_histograms(lengths: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
         parts.append(counts.select(F.lit(measure).alias("measure"), F.col("bin").cast("int").alias("bin"),
                                    lower_of(F.col("bin")).alias("lower"), (F.lit(lo) + F.col("bin") * F.lit(width))
                                    .alias("upper"), "count"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = lengths.sparkSession.createDataFrame([], "measure string, bin int, lower double, upper double, count long")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -126,7 +125,7 @@ def encode_labels(df: DataFrame, id_col: str = "sample_id", label_col: str = "la
     labelled = df.where(F.col(label_col).isNotNull()).select(id_col, normal_label(label_col).alias("label"))
     classes = labelled.select("label").distinct()
     ids = classes.withColumn("label_id", (F.dense_rank().over(Window.orderBy("label")) - 1).cast("int"))
-    return labelled.join(broadcast_if_small(ids), "label").select(id_col, "label", "label_id")
+    return labelled.join(ids, "label").select(id_col, "label", "label_id")
 
 
 def shuffle_positions(df: DataFrame, seed: int, id_col: str = "sample_id") -> DataFrame:
@@ -147,7 +146,7 @@ def stratified_split(df: DataFrame, seed: int = SPLIT_SEED, id_col: str = "sampl
     keyed = labelled.withColumn("_h", hash_order_key(seed, id_col))
     ranked = dense_rank_by(keyed, [F.col("_h"), F.col(id_col)], hash_bucket(F.col("_h")), ["label"], "_rank")
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("_c"))
-    with_size = ranked.join(broadcast_if_small(sizes), "label")
+    with_size = ranked.join(sizes, "label")
     c = F.col("_c")
     n_val = F.floor(c * F.lit(validation) + F.lit(0.5))
     n_test = F.floor(c * F.lit(test) + F.lit(0.5))
@@ -178,9 +177,9 @@ def build_vocab(corpus: DataFrame, id_col: str = "sample_id", text_col: str = "l
     # tokenised once, not once per pass of the ranking below.
     checkpoint_root(spark)
     per_token = per_token.checkpoint()
-    top = per_token.agg(F.max("first.i").alias("m")).collect()[0]["m"]
-    width = max(1, (int(top or 0) + ORDER_BUCKETS) // ORDER_BUCKETS)
-    bucket = F.floor(F.col("first.i") / F.lit(width))
+    low, top = per_token.agg(F.min("first.i"), F.max("first.i")).first()
+    low, top = int(low or 0), int(top or 0)
+    bucket = F.floor((F.col("first.i") - F.lit(low)) / F.lit((top - low) // ORDER_BUCKETS + 1))
     ranked = dense_rank_by(per_token, [F.col("first.i"), F.col("first.p")], bucket)
     vocab = ranked.where(F.col("freq") >= F.lit(min_freq)).select(
         "token", (F.col("rank") + FIRST_TOKEN_ID).cast("int").alias("token_id"), F.col("freq").cast("long"))
@@ -193,14 +192,14 @@ def encode_ids(df: DataFrame, vocab: DataFrame, id_col: str, text_col: str, max_
     """``ids``: the first ``max_length`` token ids of each text (unknown 1), right-padded with 0.
 
     Rows are first hash-partitioned by id (one shuffle of the narrow input rows). Tokens
-    are then exploded with their positions, looked up in the vocabulary (broadcast after a
-    size check, otherwise a shuffle join) and regrouped by id in position order; with the
+    are then exploded with their positions, looked up in the vocabulary (broadcast if it is
+    small, otherwise a shuffle join) and regrouped by id in position order; with the
     broadcast lookup the regrouping reuses the id partitioning, so the many exploded rows
     are never shuffled. ``carry`` columns (one value per id) ride along.
     """
     pieces = F.slice(tokens(text_col), 1, max_length)
     exploded = df.repartition(id_col).select(id_col, *carry, F.posexplode_outer(pieces).alias("pos", "token"))
-    lookup = broadcast_if_small(vocab.select("token", "token_id"))
+    lookup = vocab.select("token", "token_id")
     joined = exploded.join(lookup, "token", "left")
     entry = F.when(F.col("pos").isNotNull(), F.struct("pos", F.coalesce(F.col("token_id"), F.lit(UNK_ID)).alias("id")))
     grouped = joined.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias("_e"),

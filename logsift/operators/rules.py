@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions.text import literal_core, text_or_empty, to_java_regex
-from logsift.sources.tables import collect_bounded
 
 NO_MATCH_SCORE = 0.01
 FALLBACK_CEILING = 0.05
@@ -64,7 +63,7 @@ class RuleSet:
 
     @classmethod
     def from_table(cls, rules_df: DataFrame) -> "RuleSet":
-        return cls.from_rows([r.asDict() for r in collect_bounded(rules_df)])
+        return cls.from_rows([r.asDict() for r in rules_df.collect()])
 
     @property
     def fallback(self) -> str:

@@ -17,7 +17,7 @@ from logsift.operators.catalog import enrich_causes as enrich_of, severity_of
 from logsift.operators.monitoring import alert_flag, threshold_flag, with_cause_threshold
 from logsift.plans import sql_parts as sql
 from logsift.session import work_dir
-from logsift.sources.tables import collect_bounded, read_table
+from logsift.sources.tables import read_table
 
 PROBABILITIES_TYPE = "map<string,double>"
 WEBHOOK_SIREN = "\U0001F6A8"
@@ -110,13 +110,6 @@ def metric_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return lines
 
 
-def metric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Aggregated exposition form: one line per cause with its prediction count."""
-    counts = history(spark, data_dir).groupBy("prediction").agg(F.count(F.lit(1)).alias("value"))
-    return counts.select("prediction", "value", F.format_string(METRIC_NAME + '{cause="%s"} %d', "prediction", "value")
-                         .alias("line"))
-
-
 def load_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions with event times and probabilities parsed leniently."""
     h = history(spark, data_dir)
@@ -131,20 +124,16 @@ def load_prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored probabilities re-expressed over the carried-over counters' class list.
 
-    The target class list is small reference data, read once at plan time (size-checked).
-    Missing classes are zero, unknown ones are ignored, and the vector is renormalised.
+    Missing classes are zero, unknown ones are ignored, and the vector is renormalised. The
+    class list is one row that every prediction is joined with.
     """
-    targets = sorted(r["cause"] for r in collect_bounded(read_table(spark, data_dir, "counter_state").select("cause")))
+    names = read_table(spark, data_dir, "counter_state").agg(F.array_sort(F.collect_set("cause")).alias("names"))
     h = history(spark, data_dir).select("pred_id", F.from_json("probabilities", PROBABILITIES_TYPE).alias("p"))
-    picked = F.array(*[F.coalesce(F.col("p")[t], F.lit(0.0)) for t in targets])
+    picked = F.transform("names", lambda name: F.coalesce(F.try_element_at("p", name), F.lit(0.0)))
     total = F.aggregate(F.col("picked"), F.lit(0.0), lambda acc, x: acc + x)
     aligned = F.when(total > 0, F.transform(F.col("picked"), lambda x: x / total)).otherwise(F.col("picked"))
-    names = F.array(*[F.lit(t) for t in targets])
-    out = h.withColumn("picked", picked).withColumn("aligned", aligned)
-    return out.select(
-        "pred_id", "aligned",
-        names[(F.array_position("aligned", F.array_max("aligned")) - 1).cast("int")].alias("prediction"),
-    )
+    out = h.join(F.broadcast(names)).withColumn("picked", picked).withColumn("aligned", aligned)
+    return out.select("pred_id", "aligned", F.get("names", F.array_position("aligned", F.array_max("aligned")).cast("int") - 1).alias("prediction"))
 
 
 def prediction_stats(spark: SparkSession, data_dir: str) -> DataFrame:

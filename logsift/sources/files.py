@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +13,11 @@ from pyspark.sql import types as T
 
 from logsift.functions.formatting import parse_event_time, utc_date
 from logsift.operators.ranking import dense_rank_by
+from logsift.sources.landing import not_landed
 
 # Marker for null in CSV files, so an empty string ("") and a null stay apart.
 CSV_NULL = "\\N"
+ESCAPED_NULL = r"^\\+N\z"
 # Microsecond timestamps with an offset, so JSON round trips keep every digit.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -31,9 +35,11 @@ def write_log_csv(df: DataFrame, path: str) -> None:
 
     Every value is quoted (so carriage returns and tabs survive), quotes are doubled, and
     leading or trailing spaces are not trimmed. A null is written as ``\\N`` and an empty
-    string as ``""``, so the two stay apart.
+    string as ``""``, so the two stay apart. A value that is itself ``\\N`` gets one more
+    backslash, which ``read_log_csv`` takes away again.
     """
-    (df.write.mode("overwrite")
+    texts = {f.name: F.regexp_replace(f.name, ESCAPED_NULL, r"\\$0") for f in df.schema if isinstance(f.dataType, T.StringType)}
+    (df.withColumns(texts).write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"').option("nullValue", CSV_NULL)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -41,19 +47,35 @@ def write_log_csv(df: DataFrame, path: str) -> None:
 
 def read_log_csv(spark: SparkSession, path: str, columns: Sequence[str] = ("log_id", "timestamp", "source", "log"),
                  text_col: str = "log", id_col: str | None = "log_id", multiline: bool = True) -> DataFrame:
-    """Read headered CSV binding columns by header name, all as strings except ``id_col``.
+    """Read headered CSV binding columns by the header of each file, all as strings except ``id_col``.
 
-    A missing text column reads as '' and other missing columns as null. ``multiline``
-    allows quoted newlines; it makes each file one split, so turn it off for very large
-    single-line files.
+    Files may have their columns in any order or lack some: a missing text column reads as ''
+    and other missing columns as null. ``multiline`` allows quoted newlines; it makes each
+    file one split, so turn it off for very large single-line files.
     """
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), F.struct(F.monotonically_increasing_id().alias("at"), "value").alias("line"))
+    groups: dict[str, list[str]] = {}
+    for file, header in lines.groupBy("file").agg(F.min("line").alias("first")).select("file", "first.value").collect():
+        groups.setdefault(header, []).append(unquote(file))
+    parts = [_read_csv(spark, files, columns, text_col, id_col, multiline) for _, files in sorted(groups.items())]
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` {'long' if c == id_col else 'string'}" for c in columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_csv(spark: SparkSession, files: list[str], columns: Sequence[str], text_col: str, id_col: str | None,
+              multiline: bool) -> DataFrame:
+    """Read files that share one header."""
     raw = (spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')
            .option("nullValue", CSV_NULL)
-           .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
+           .option("inferSchema", False).option("mode", "FAILFAST").csv(files))
     present = set(raw.columns)
     out = []
     for name in columns:
-        col = F.col(name) if name in present else F.lit(None).cast("string")
+        col = F.lit(None).cast("string")
+        if name in present:
+            col = F.when(F.col(name).rlike(ESCAPED_NULL), F.substring(name, 2, 1 << 30)).otherwise(F.col(name))
         if name == text_col:
             col = F.coalesce(col, F.lit(""))
         if name == id_col:
@@ -140,28 +162,7 @@ def land_host_logs(spark: SparkSession, raw: DataFrame, table: str, quarantine:
     and are kept. Returns the rows landed by this run.
     """
     typed = typed_host_logs(raw)
-    fresh = _not_yet_in(spark, typed, table)
-    _not_yet_in(spark, fresh.where(~F.col("valid")), quarantine).write.mode("append").parquet(quarantine)
-    fresh.write.mode("append").partitionBy("event_day").parquet(table)
+    fresh = not_landed(typed, table, "log_id")
+    not_landed(fresh.where(~F.col("valid")), quarantine, "log_id").write.mode("append").parquet(quarantine)
+    fresh.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(table)
     return fresh
-
-
-def _not_yet_in(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Rows whose log_id is not in ``table`` yet (all rows when the table does not exist).
-
-    Only landed ids inside the new rows' id range can match. That range (two scalars) is
-    pushed into the scan of the landed table, where Parquet statistics skip every row
-    group outside it, so an incremental run does not shuffle the ids of everything landed
-    before.
-    """
-    try:
-        landed = spark.read.parquet(table).select("log_id")
-    except AnalysisException as exc:
-        if not _missing(exc):
-            raise
-        return rows
-    lo, hi = rows.agg(F.min("log_id"), F.max("log_id")).first()
-    if lo is None:
-        return rows
-    nearby = landed.where(F.col("log_id").between(F.lit(lo), F.lit(hi)))
-    return rows.join(nearby, "log_id", "left_anti")

@@ -1,4 +1,4 @@
-"""Typed reads of the stored tables and bounded access to small reference tables."""
+"""Typed reads of the stored tables."""
 
 from __future__ import annotations
 
@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 
 from logsift import schemas
 
-# Reference tables (rules, catalog, thresholds, counters) are planned into expressions or
-# broadcast. These bounds are their proven size limits; a larger table is an error for a
-# plan-time read and falls back to a shuffle join for a broadcast.
-MAX_PLAN_ROWS = 10_000
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -27,20 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def collect_bounded(df: DataFrame, max_rows: int = MAX_PLAN_ROWS) -> list:
-    """Collect a small table to plan with, failing if it exceeds ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"table has more than {max_rows} rows; too large to plan with")
-    return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count; larger tables join by shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a CPU-heavy input over every core when it has fewer splits than cores.
 
