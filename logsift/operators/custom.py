@@ -1,19 +1,14 @@
 """Scoring with a caller-supplied model, loaded once per Python worker.
 
 A caller brings any model that maps a batch of texts to class probabilities: an exported
-neural network run through ONNX Runtime, a linear model exported from MLlib, or anything
-else with the same shape. ``predict_batch_udf`` hands Arrow batches of text to the model
+neural network run through ONNX Runtime, or anything else with the same shape. ``predict_batch_udf`` hands Arrow batches of text to the model
 and caches the loaded model in each Python worker, so loading happens once per worker, not
 once per row or per batch. Only the text column crosses into Python.
-
-``export_linear`` turns a fitted MLlib text classifier into such a model (vocabulary, IDF
-weights, coefficients, intercepts), which is also how the custom path is checked: its
-scores must equal MLlib's own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest exported model (classes x vocabulary entries) shipped to the workers.
-MAX_EXPORTED_WEIGHTS = 50_000_000
 DEFAULT_BATCH_SIZE = 4096
 
 PredictFn = Callable[[np.ndarray], np.ndarray]
@@ -57,72 +50,17 @@ def classify_custom(df: DataFrame, model: CustomModel, text_col: str = "log") ->
             .withColumn("confidence", F.array_max("probabilities")))
 
 
-# A linear text model exported from MLlib.
-
-
-@dataclass
-class LinearTextWeights:
-    """Term vocabulary, IDF weights, coefficients (classes x terms) and intercepts."""
-
-    vocabulary: Sequence[str]
-    idf: np.ndarray
-    coefficients: np.ndarray
-    intercepts: np.ndarray
-    token_pattern: str
-    binary: bool = False
-
-
-def linear_predict_fn(weights: LinearTextWeights) -> PredictFn:
-    """The batch predictor of a bag-of-words linear model with a softmax output."""
-    import regex
-
-    index = {term: i for i, term in enumerate(weights.vocabulary)}
-    pattern = regex.compile(weights.token_pattern)
-    coef_t = np.ascontiguousarray(weights.coefficients.T)
-
-    def predict(texts: np.ndarray) -> np.ndarray:
-        rows, cols, counts = [], [], []
-        for row, text in enumerate(texts):
-            bag: dict[int, float] = {}
-            for token in pattern.findall(str(text).lower()):
-                j = index.get(token)
-                if j is not None:
-                    bag[j] = 1.0 if weights.binary else bag.get(j, 0.0) + 1.0
-            rows.extend([row] * len(bag))
-            cols.extend(bag)
-            counts.extend(bag.values())
-        rows_a, cols_a = np.asarray(rows, dtype=np.int64), np.asarray(cols, dtype=np.int64)
-        values = np.asarray(counts) * weights.idf[cols_a]
-        margins = np.tile(weights.intercepts, (len(texts), 1))
-        np.add.at(margins, rows_a, values[:, None] * coef_t[cols_a])
-        margins -= margins.max(axis=1, keepdims=True)
-        exp = np.exp(margins)
-        return exp / exp.sum(axis=1, keepdims=True)
-
-    return predict
-
-
-def export_linear(trained, python_token_pattern: str) -> LinearTextWeights:
-    """Weights of a fitted MLlib text pipeline (tokenizer, term counts, IDF, logistic regression)."""
-    vectorizer, idf, lr = trained.model.stages[2], trained.model.stages[3], trained.model.stages[4]
-    coefficients = lr.coefficientMatrix.toArray()
-    if coefficients.size > MAX_EXPORTED_WEIGHTS:
-        raise ValueError(f"model has {coefficients.size} weights, more than {MAX_EXPORTED_WEIGHTS} to export")
-    return LinearTextWeights(
-        vocabulary=list(vectorizer.vocabulary), idf=idf.idf.toArray(), coefficients=coefficients,
-        intercepts=lr.interceptVector.toArray(), token_pattern=python_token_pattern,
-        binary=bool(vectorizer.getBinary()))
-
-
-def linear_model(spark, weights: LinearTextWeights, classes: list[str],
-                 batch_size: int = DEFAULT_BATCH_SIZE) -> CustomModel:
-    """A ``CustomModel`` whose weights travel to each worker once, as a broadcast variable."""
-    shared = spark.sparkContext.broadcast(weights)
-
+def term_model(terms: dict[str, list[str]], batch_size: int = DEFAULT_BATCH_SIZE) -> CustomModel:
+    """A ``CustomModel`` that gives each class the more probability, the more of its terms a text holds."""
     def make_predict_fn() -> PredictFn:
-        return linear_predict_fn(shared.value)
+        def predict(texts: np.ndarray) -> np.ndarray:
+            lower = np.char.lower(texts.astype(str))
+            hits = np.stack([sum((np.char.find(lower, term.lower()) >= 0 for term in of), np.zeros(len(lower))) for of in terms.values()], axis=1)
+            return np.exp(hits) / np.exp(hits).sum(axis=1, keepdims=True)
 
-    return CustomModel(make_predict_fn, list(classes), batch_size)
+        return predict
+
+    return CustomModel(make_predict_fn, list(terms), batch_size)
 
 
 def onnx_model(model_path: str, classes: list[str], input_name: str | None = None,

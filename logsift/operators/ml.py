@@ -1,6 +1,6 @@
 """Learned root-cause classification on MLlib: fit, score, evaluate, select, save and load.
 
-The classifier is an MLlib ``Pipeline`` (label indexer, regex tokenizer, term counts,
+The classifier is an MLlib ``Pipeline`` (label indexer, regex tokenizer, hashed term counts,
 IDF, multinomial logistic regression). Features are fitted on the training split only,
 scoring is a JVM-side projection, and metrics are grouped aggregates over the confusion
 counts, so nothing is collected but the few numbers a report shows.
@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from logsift.functions.text import WORD
 from logsift.operators.rules import RuleSet, classify_explicit, classify_rules
-from logsift.sources.tables import collect_bounded
 
 TOKEN_PATTERN = rf"{WORD}+|[^\p{{L}}\p{{N}}_\p{{IsWhite_Space}}\x1c-\x1f]"
 MIN_PROBABILITY = 1e-15
@@ -36,9 +35,8 @@ class ClassifierSettings:
 
     reg_param: float = 0.01
     elastic_net: float = 0.0
-    max_iter: int = 30
-    vocab_size: int = 1 << 18
-    min_df: float = 1.0
+    max_iter: int = 100
+    features: int = 1 << 16
     binary: bool = False
 
 
@@ -47,18 +45,14 @@ class TrainedClassifier:
     model: PipelineModel
     classes: list[str]
     settings: ClassifierSettings
-
-    @property
-    def vocab_size(self) -> int:
-        return len(self.model.stages[2].vocabulary)
+    vocab_size: int  # distinct terms in the training rows
 
 
 def build_pipeline(settings: ClassifierSettings, text_col: str = "log", label_col: str = "label") -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="_tokens", outputCol="_tf", vocabSize=settings.vocab_size,
-                        minDF=settings.min_df, binary=settings.binary),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=settings.features, binary=settings.binary),
         IDF(inputCol="_tf", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label_idx", predictionCol="_pred_idx",
                            probabilityCol="_probability", rawPredictionCol="_raw", family="multinomial",
@@ -69,9 +63,13 @@ def build_pipeline(settings: ClassifierSettings, text_col: str = "log", label_co
 
 def fit_classifier(train: DataFrame, settings: ClassifierSettings = ClassifierSettings(),
                    text_col: str = "log", label_col: str = "label") -> TrainedClassifier:
-    """Fit the pipeline on the training rows (text features are fitted on them only)."""
+    """Fit the pipeline on the training rows (text features are fitted on them only).
+
+    Terms are hashed to features, so every term counts and no vocabulary comes to the driver.
+    """
     model = build_pipeline(settings, text_col, label_col).fit(train)
-    return TrainedClassifier(model, list(model.stages[0].labels), settings)
+    terms = model.stages[1].transform(train).select(F.explode("_tokens").alias("term")).agg(F.count_distinct("term")).first()[0]
+    return TrainedClassifier(model, list(model.stages[0].labels), settings, terms)
 
 
 def score(df: DataFrame, trained: TrainedClassifier, text_col: str = "log") -> DataFrame:
@@ -188,20 +186,29 @@ def save_classifier(trained: TrainedClassifier, path: str, extra: dict | None =
 
 
 def load_classifier(path: str) -> TrainedClassifier | None:
-    """Load a saved classifier; None when nothing is saved there. A damaged model raises."""
+    """Load a saved classifier; None when nothing is saved there. A damaged or half-saved model raises."""
     spark = SparkSession.getActiveSession()
-    try:
-        lines = spark.read.text(f"{path}/{METADATA_DIR}").collect()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-    meta = json.loads("".join(r.value for r in lines))
+    found = {part: _saved_lines(spark, f"{path}/{part}") for part in (METADATA_DIR, f"{MODEL_DIR}/metadata")}
+    if not any(found.values()):
+        return None
+    if not all(found.values()):
+        raise ValueError(f"half a model is saved in {path}")
+    meta = json.loads("".join(found[METADATA_DIR]))
     model = PipelineModel.load(f"{path}/{MODEL_DIR}")
     classes = list(meta["class_labels"])
     if classes != list(model.stages[0].labels):
         raise ValueError("saved class list does not match the model")
-    return TrainedClassifier(model, classes, ClassifierSettings(**meta.get("settings", {})))
+    return TrainedClassifier(model, classes, ClassifierSettings(**meta.get("settings", {})), meta["vocab_size"])
+
+
+def _saved_lines(spark: SparkSession, path: str) -> list[str]:
+    """Lines of a saved text folder; none when it does not exist."""
+    try:
+        return [row.value for row in spark.read.text(path).collect()]
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return []
+        raise
 
 
 # Hybrid classification
@@ -246,7 +253,3 @@ def score_hybrid(df: DataFrame, rules: RuleSet, trained, text_col: str = "log",
                .withColumn("backend", F.lit("model")))
     keep = [c for c in df.columns] + ["prediction", "confidence", "probabilities", "backend"]
     return answered.select(*keep).unionByName(aligned.select(*keep))
-
-
-def class_list(df: DataFrame, label_col: str = "label") -> list[str]:
-    return sorted(r[0] for r in collect_bounded(df.select(label_col).distinct().where(F.col(label_col).isNotNull())))

@@ -2,7 +2,7 @@
 
 ``process_logs`` is the core of every monitoring job, batch or streaming: clean the text for
 display, classify the raw line with the rules, enrich from the catalog and flag alerts. It is
-a projection plus one broadcast join, so it never shuffles the log table.
+a projection plus one join with a small table, so it does not shuffle the log table.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ from logsift import schemas
 from logsift.functions.formatting import percent_text
 from logsift.functions.text import clean_text, text_or_empty
 from logsift.operators.catalog import enrich_causes
+from logsift.operators import ml
 from logsift.operators.rules import RuleSet, classify_rules
-from logsift.sources.tables import broadcast_if_small
 
 ALERT_THRESHOLD = 0.7
 NORMAL_CAUSE = "normal_operation"
 RULE_BACKEND = "heuristic"
+HYBRID_BACKEND = "hybrid"
 UNKNOWN_SOURCE = "unknown"
 # Per-cause thresholds apply this value to causes they do not list.
 DEFAULT_CAUSE_THRESHOLD = 0.8
@@ -45,13 +46,14 @@ def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col:
                  text_col: str = "log", source_col: str = "source", event_time_col: str = "timestamp",
                  processed_at_col: str = "ingested_at", latency_ms: Column | None = None,
                  threshold: float = ALERT_THRESHOLD, extra_columns: tuple[str, ...] = (),
-                 carry: tuple[str, ...] = ()) -> DataFrame:
+                 carry: tuple[str, ...] = (), classifier=None, stage_dir: str | None = None) -> DataFrame:
     """One prediction record per input row (re-delivered rows are kept).
 
     ``latency_ms`` is caller-supplied (null by default): per-row wall-clock timing has no
     meaning inside a vectorised task, so batch timings come from query metrics instead.
     ``extra_columns`` keeps further classification columns (such as ``probabilities``) and
-    ``carry`` passes input columns through unchanged.
+    ``carry`` passes input columns through unchanged. With a ``classifier`` (see
+    ``ml.score_hybrid``, also for ``stage_dir``) it decides where no rule matches.
     """
     base = logs.select(
         F.col(id_col).alias("log_id"),
@@ -61,7 +63,8 @@ def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col:
         text_or_empty(text_col).alias("log"),
         *carry,
     )
-    classified = classify_rules(base, rules, "log").withColumn("cleaned_log", clean_text("log"))
+    scored = classify_rules(base, rules, "log") if classifier is None else ml.score_hybrid(base, rules, classifier, "log", stage_dir)
+    classified = scored.withColumn("cleaned_log", clean_text("log"))
     enriched = enrich_causes(classified, catalog, "prediction")
     return enriched.select(
         "log_id", "source", "event_timestamp", "processed_at", "log", "cleaned_log", "prediction",
@@ -69,7 +72,7 @@ def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col:
         F.col("actions").alias("recommended_actions"),
         "confidence",
         alert_flag("confidence", "prediction", threshold).alias("alert_triggered"),
-        F.lit(RULE_BACKEND).alias("model_backend"),
+        F.lit(RULE_BACKEND if classifier is None else HYBRID_BACKEND).alias("model_backend"),
         (latency_ms if latency_ms is not None else F.lit(None)).cast("double").alias("latency_ms"),
         *extra_columns,
         *carry,
@@ -93,7 +96,7 @@ def with_cause_threshold(df: DataFrame, thresholds: DataFrame, cause_col: str =
                          out_col: str = "threshold") -> DataFrame:
     """Attach the per-cause alert threshold (default 0.8 for unlisted causes)."""
     t = thresholds.select(F.col("cause").alias("_thr_cause"), F.col("threshold").alias("_thr"))
-    joined = df.join(broadcast_if_small(t), F.col(cause_col) == F.col("_thr_cause"), "left")
+    joined = df.join(t, F.col(cause_col) == F.col("_thr_cause"), "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_thr"), F.lit(DEFAULT_CAUSE_THRESHOLD))).drop("_thr_cause", "_thr")
 
 

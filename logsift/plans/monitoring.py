@@ -131,11 +131,6 @@ def unmatched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # The monitoring run and its views
 
 
-def monitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction record of every host log line, as the batch run computes it."""
-    return predictions(spark, data_dir)
-
-
 def build_alerts(spark: SparkSession, data_dir: str, alert_table: str | None = None) -> DataFrame:
     """Alert records of every flagged host log line, appended to ``alert_table``.
 
@@ -206,10 +201,10 @@ def write_monitoring_run(preds: DataFrame, counters: DataFrame, out_dir: str, ba
     """
     spark = preds.sparkSession
     paths = {name: os.path.join(out_dir, name) for name in ("predictions", "alerts", "counters", "run_summary")}
-    (preds.withColumn("processed_day", utc_date("processed_at"))
+    (preds.withColumn("processed_day", utc_date("processed_at")).hint("rebalance", "processed_day")
      .write.mode("overwrite").partitionBy("processed_day").parquet(paths["predictions"]))
     stored = T.StructType(schemas.PREDICTION.fields + [T.StructField("processed_day", T.DateType())])
-    written = spark.read.schema(stored).parquet(paths["predictions"])
+    written = spark.read.schema(stored).parquet(paths["predictions"])  # extra columns stay in the files
     written = written.select(*PREDICTION_COLUMNS)
     alerts_of(written).write.mode("overwrite").parquet(paths["alerts"])
     stats = reports.prediction_stats(

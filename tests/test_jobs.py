@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logsift.operators import custom, ml
 from logsift.operators import dataset as data_ops
-from logsift.plans import containers, dataset, files, history, models, monitoring
+from logsift.plans import containers, dataset, files, history, models, monitoring, streams
+from logsift.sources import files as file_ops
 from logsift.sources.tables import read_table
+from logsift.streaming.monitoring import StreamFolders
 
 
 def test_stratified_split_shares(spark, medium_dir):
@@ -108,13 +113,74 @@ def test_hybrid_keeps_rule_answers_and_models_the_rest(spark, small_dir):
             assert h["backend"] == "model" and 0 < h["confidence"] <= 1
 
 
-def test_custom_model_equals_mllib(spark, small_dir):
-    a = {r["log_id"]: r for r in models.classify_custom(spark, small_dir).collect()}
-    b = {r["log_id"]: r for r in models.classify_model(spark, small_dir).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k]["prediction"] == b[k]["prediction"]
-        assert max(abs(x - y) for x, y in zip(a[k]["probabilities"], b[k]["probabilities"])) < 1e-9
+def test_callers_model_scores_every_line(spark, small_dir):
+    def make_predict_fn():
+        return lambda texts: np.stack([[0.25, 0.75] if "disk" in t.lower() else [0.9, 0.1] for t in texts])
+
+    model = custom.CustomModel(make_predict_fn, ["other", "disk_full"])
+    logs = {r["log_id"]: r["log"] or "" for r in read_table(spark, small_dir, "host_logs").collect()}
+    got = {r["log_id"]: r["prediction"] for r in models.classify_custom(spark, small_dir, model).collect()}
+    assert got == {i: "disk_full" if "disk" in log.lower() else "other" for i, log in logs.items()}
+    assert models.classify_custom(spark, small_dir).count() == len(logs)
+
+
+def test_monitoring_with_a_saved_model(spark, small_dir, scratch):
+    ml.save_classifier(models.train(spark, small_dir)[0], f"{scratch}/model")
+    out = models.monitor_with_saved_model(spark, small_dir, f"{scratch}/run", f"{scratch}/model").collect()
+    hybrid = {r["log_id"]: r for r in models.score_hybrid(spark, small_dir, f"{scratch}/hybrid", f"{scratch}/model").collect()}
+    assert len(out) == len(hybrid) and {r["model_backend"] for r in out} == {"hybrid"}
+    for r in out:
+        assert r["prediction"] == hybrid[r["log_id"]]["prediction"]
+        assert abs(sum(r["probabilities"].values()) - 1) < 1e-9
+        assert r["confidence"] == r["probabilities"][r["prediction"]] == max(r["probabilities"].values())
+    streamed = streams.replay_host_log_stream(spark, small_dir, folders=StreamFolders(f"{scratch}/stream"), model_path=f"{scratch}/model")
+    assert {(r["log_id"], r["prediction"]) for r in streamed.collect()} == {(r["log_id"], r["prediction"]) for r in out}
+
+
+def test_missing_and_half_saved_models(spark, small_dir, scratch):
+    out = models.monitor_with_saved_model(spark, small_dir, f"{scratch}/run", f"{scratch}/nothing")
+    wanted = monitoring.predictions(spark, small_dir)
+    cols = ["log_id", "prediction", "confidence", "model_backend", "alert_triggered"]
+    assert sorted(out.select(*cols).collect()) == sorted(wanted.select(*cols).collect())
+    ml.save_classifier(models.train(spark, small_dir)[0], f"{scratch}/model")
+    for part in ("metadata", "pipeline"):
+        shutil.copytree(f"{scratch}/model/{part}", f"{scratch}/half-{part}/{part}")
+        with pytest.raises(ValueError, match="half a model"):
+            models.monitor_with_saved_model(spark, small_dir, f"{scratch}/unwritten", f"{scratch}/half-{part}")
+    assert not os.path.exists(f"{scratch}/unwritten")
+
+
+def test_csv_files_with_headers_of_their_own(spark, scratch):
+    # Made-up files as different collectors would write them.
+    os.makedirs(f"{scratch}/csv dir")
+    for name, text in {"a": "log_id,timestamp,source,log\n1,t1,s1,l1\n", "b": "log,log_id,source,timestamp\nl2,2,s2,t2\n", "c": "log_id,source\n3,s3\n"}.items():
+        with open(f"{scratch}/csv dir/{name}.csv", "w") as file:
+            file.write(text)
+    assert sorted(map(tuple, file_ops.read_log_csv(spark, f"{scratch}/csv dir").collect())) == [
+        (1, "t1", "s1", "l1"), (2, "t2", "s2", "l2"), (3, None, "s3", "")]
+
+
+def test_csv_keeps_the_null_marker_as_text(spark, scratch):
+    rows = [(1, None, "\\N", "\\N"), (2, "", "\\\\N", "a\\N"), (3, "\\", "\\NN", "\\N\n")]
+    file_ops.write_log_csv(spark.createDataFrame(rows, "log_id long, timestamp string, source string, log string"), f"{scratch}/csv")
+    assert sorted(map(tuple, file_ops.read_log_csv(spark, f"{scratch}/csv").collect())) == rows
+
+
+def test_histograms_of_an_empty_table(spark, small_dir):
+    from logsift.operators import dataset as ops
+
+    assert ops.length_histograms(spark.createDataFrame([], "len_raw int, words int")).count() == 0
+
+
+def test_arrival_time_is_utc_in_any_session(spark):
+    from logsift.operators.containers import parse_container_lines
+
+    lines = spark.sql("SELECT 1L line_id, 'c' container, timestamp_micros(0) ingested_at, 'oneword' line")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert parse_container_lines(lines, "ingested_at").first()["event_timestamp"] == "1970-01-01T00:00:00.000000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_holdout_eval(spark, medium_dir):
