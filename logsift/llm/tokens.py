@@ -14,7 +14,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 ID_BYTES = 4
 SEPARATOR = "\x01"
 WORDS_PER_CALL = 4_000
-SLICE_BYTES = 32_000_000
+SLICE_BYTES = 16_000_000
 SPECIAL_TOKEN = "<|"
 WORD_END = "</w>"
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
