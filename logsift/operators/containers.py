@@ -15,6 +15,8 @@ from logsift.operators.rules import RuleSet
 UNKNOWN = "unknown"
 SOURCE_PREFIX = "docker:"
 BACKLOG_TAIL = 50
+# A crash or a restart loop with an exit code other than 0.
+FAILED_STATUS = r"^(Exited|Restarting) \(-?0*[1-9][0-9]*\)"
 ISO_UTC_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
@@ -43,26 +45,58 @@ def parse_container_lines(lines: DataFrame, fallback_time: str | None = None) ->
     })
 
 
-def current_containers(inventory: DataFrame) -> DataFrame:
-    """The latest inventory entry per container name (ties: larger entry_id).
+def container_observations(inventory: DataFrame) -> DataFrame:
+    """Name, image and status of every inventory entry, with its entry_id and observed_at.
 
-    Entries are trimmed and split on tabs into name, image and status; absent fields are
-    'unknown' and blank entries are skipped. ``max_by`` aggregates partially in each task,
-    so a name listed in a third of all snapshots costs no more than any other.
+    Entries are trimmed and split on tabs; absent fields are 'unknown' and blank entries are skipped.
     """
     entry = _strip(F.col("entry"))
     parts = F.split(entry, "\t")
-    fields = inventory.where(entry != F.lit("")).select(
+    return inventory.where(entry != F.lit("")).select(
         _strip(F.element_at(parts, 1)).alias("name"),
         F.when(F.size(parts) >= 2, _strip(F.element_at(parts, 2))).otherwise(F.lit(UNKNOWN)).alias("image"),
         F.when(F.size(parts) >= 3, _strip(F.element_at(parts, 3))).otherwise(F.lit(UNKNOWN)).alias("status"),
         "observed_at", "entry_id",
     )
-    latest = fields.groupBy("name").agg(F.max_by(
+
+
+def current_containers(inventory: DataFrame) -> DataFrame:
+    """The latest inventory entry per container name (ties: larger entry_id).
+
+    ``max_by`` aggregates partially in each task, so a name listed in a third of all
+    snapshots costs no more than any other.
+    """
+    latest = container_observations(inventory).groupBy("name").agg(F.max_by(
         F.struct("image", "status", "observed_at"), F.struct("observed_at", "entry_id")).alias("e"))
     return latest.select("name", "e.image", "e.status", "e.observed_at")
 
 
+def container_failures(inventory: DataFrame) -> DataFrame:
+    """Observations of a crashed or restarting container, with the time of the observation before (``since``)."""
+    before = Window.partitionBy("name").orderBy("observed_at", "entry_id")
+    seen = container_observations(inventory).withColumn("since", F.lag("observed_at").over(before))
+    return seen.where(F.col("status").rlike(FAILED_STATUS))
+
+
+def lines_before_failures(lines: DataFrame, failures: DataFrame) -> DataFrame:
+    """Non-empty lines that a container wrote between a failure and the observation before it, with the failure's entry_id.
+
+    Lines and failures meet by container and hour, so that the lines of a busy container are
+    spread over many tasks. The time before a container's failures never overlaps, so it
+    holds at most one row per hour and failure.
+    """
+    written = lines.where(F.col("line") != F.lit(""))
+    start = F.coalesce("since", F.lit(written.agg(F.min("ingested_at")).first()[0]))
+    hours = F.sequence(_hour(F.least(start, "observed_at")), _hour(F.col("observed_at")))
+    spans = failures.select("entry_id", "since", "observed_at", F.col("name").alias("container"), F.explode(hours).alias("hour"))
+    found = written.withColumn("hour", _hour(F.col("ingested_at"))).join(spans, ["container", "hour"])
+    return found.where((F.col("ingested_at") <= F.col("observed_at")) & (F.col("since").isNull() | (F.col("ingested_at") > F.col("since"))))
+
+
+def _hour(time):
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
 def resolve_containers(lines: DataFrame, current: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Non-empty lines of the selected containers, tagged with image and status.
 

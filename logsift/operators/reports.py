@@ -89,6 +89,13 @@ def latest_predictions(history: DataFrame, n: int = 25) -> DataFrame:
     )
 
 
+def latest_explanations(history: DataFrame, n: int = 25) -> DataFrame:
+    """Cleaned text, actions and contact of the newest predictions (ties: larger pred_id first), rank 1 newest."""
+    ranked = _ranked(history, [F.desc("processed_at"), F.desc("pred_id")], n)
+    return ranked.select("rank", "pred_id", "processed_at", "prediction", "cleaned_log",
+                         join_actions("recommended_actions").alias("actions"), "contact")
+
+
 def latest_alerts(alerts: DataFrame, n: int = 25) -> DataFrame:
     """The newest alerts by parsed time (unparseable last, then larger alert_id first)."""
     timed = alerts.withColumn("alert_time", parse_event_time("timestamp"))

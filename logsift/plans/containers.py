@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.operators import containers as ops
 from logsift.operators import reports
+from logsift.operators.monitoring import alert_flag
+from logsift.operators.rules import classify_rules
 from logsift.plans import sql_parts as sql
 from logsift.plans.monitoring import load_rules
 from logsift.sources.tables import read_table, spread
@@ -59,6 +62,27 @@ def container_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.container_alert_summary(container_predictions(spark, data_dir))
 
 
+def container_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every time a container was found crashed or restarting, the cause its own log points to.
+
+    The cause is the one with most alerts since the container was last seen (ties: the one
+    whose latest alert is newest).
+    """
+    failures = ops.container_failures(read_table(spark, data_dir, "container_inventory"))
+    written = ops.parse_container_lines(spread(ops.lines_before_failures(lines(spark, data_dir), failures)))
+    judged = classify_rules(written.select("entry_id", "line_id", "message"), load_rules(spark, data_dir), "message").withColumn(
+        "alert", alert_flag("confidence", "prediction"))
+    per_cause = judged.groupBy("entry_id", "prediction").agg(
+        F.count("*").alias("lines"), F.count_if("alert").alias("alerts"),
+        F.max(F.when(F.col("alert"), F.struct("line_id", "message"))).alias("latest"))
+    top = F.max(F.when(F.col("alerts") > 0, F.struct("alerts", "latest", "prediction")))
+    causes = per_cause.groupBy("entry_id").agg(F.sum("lines").alias("lines"), F.sum("alerts").alias("alerts"), top.alias("top"))
+    return failures.join(causes, "entry_id", "left").select(
+        "entry_id", F.col("name").alias("container"), "image", "status", "observed_at",
+        F.coalesce("lines", F.lit(0).cast("long")).alias("lines"), F.coalesce("alerts", F.lit(0).cast("long")).alias("alerts"),
+        F.col("top.prediction").alias("cause"), F.col("top.latest.message").alias("last_message"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names). Tests compute the
 # same results this second way and compare.
 
@@ -69,17 +93,17 @@ PARSE_CONTAINER_LINES_SQL = """SELECT line_id, container, 'docker:' || container
   CASE WHEN strpos(line, ' ') > 0 THEN substr(line, strpos(line, ' ') + 1) ELSE line END AS message
 FROM container_lines WHERE line <> ''"""
 
-CURRENT_CONTAINERS_SQL = f"""WITH e AS (
+_OBSERVATIONS = f"""WITH e AS (
   SELECT entry_id, observed_at, regexp_replace(entry, {_STRIP}, '', 'g') AS t FROM container_inventory),
-f AS (SELECT entry_id, observed_at, string_split(t, chr(9)) AS parts FROM e WHERE t <> ''),
-g AS (
-  SELECT regexp_replace(parts[1], {_STRIP}, '', 'g') AS name,
-    CASE WHEN len(parts) >= 2 THEN regexp_replace(parts[2], {_STRIP}, '', 'g') ELSE 'unknown' END AS image,
-    CASE WHEN len(parts) >= 3 THEN regexp_replace(parts[3], {_STRIP}, '', 'g') ELSE 'unknown' END AS status,
-    observed_at, entry_id
-  FROM f)
-SELECT name, image, status, observed_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY name ORDER BY observed_at DESC, entry_id DESC) AS rn FROM g)
+f AS (SELECT entry_id, observed_at, string_split(t, chr(9)) AS parts FROM e WHERE t <> '')
+SELECT regexp_replace(parts[1], {_STRIP}, '', 'g') AS name,
+  CASE WHEN len(parts) >= 2 THEN regexp_replace(parts[2], {_STRIP}, '', 'g') ELSE 'unknown' END AS image,
+  CASE WHEN len(parts) >= 3 THEN regexp_replace(parts[3], {_STRIP}, '', 'g') ELSE 'unknown' END AS status,
+  observed_at, entry_id
+FROM f"""
+
+CURRENT_CONTAINERS_SQL = f"""SELECT name, image, status, observed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY observed_at DESC, entry_id DESC) AS rn FROM ({_OBSERVATIONS}))
 WHERE rn = 1"""
 
 RESOLVE_CONTAINERS_SQL = f"""WITH cur AS ({CURRENT_CONTAINERS_SQL})
@@ -118,3 +142,18 @@ rows AS (
 SELECT container, image, prediction, count(*)::BIGINT AS lines, count(*) FILTER (WHERE alert)::BIGINT AS alerts,
   max(confidence) AS max_confidence
 FROM rows GROUP BY container, image, prediction"""
+
+CONTAINER_FAILURE_CAUSES_SQL = f"""WITH {sql.rule_grid_ctes(_CONTAINER_TEXTS)},
+o AS (SELECT *, lag(observed_at) OVER (PARTITION BY name ORDER BY observed_at, entry_id) AS since FROM ({_OBSERVATIONS})),
+f AS (SELECT * FROM o WHERE regexp_matches(status, '^(Exited|Restarting) \\(-?0*[1-9][0-9]*\\)')),
+l AS (
+  SELECT f.entry_id, c.line_id, p.message, d.prediction, d.confidence >= 0.7 AND d.prediction <> 'normal_operation' AS alert
+  FROM f JOIN container_lines c ON c.container = f.name AND c.ingested_at <= f.observed_at AND (f.since IS NULL OR c.ingested_at > f.since)
+  JOIN ({PARSE_CONTAINER_LINES_SQL}) p USING (line_id) JOIN decided d ON d.id = c.line_id),
+n AS (SELECT entry_id, count(*) AS lines, count(*) FILTER (WHERE alert) AS alerts FROM l GROUP BY entry_id),
+t AS (
+  SELECT entry_id, prediction AS cause, arg_max(message, line_id) AS last_message FROM l WHERE alert GROUP BY entry_id, prediction
+  QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY count(*) DESC, max(line_id) DESC) = 1)
+SELECT entry_id, name AS container, image, status, observed_at, coalesce(lines, 0)::BIGINT AS lines,
+  coalesce(alerts, 0)::BIGINT AS alerts, cause, last_message
+FROM f LEFT JOIN n USING (entry_id) LEFT JOIN t USING (entry_id)"""

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from logsift.functions.formatting import parse_event_time, percent_text
 from logsift.operators import reports
 from logsift.operators.catalog import enrich_causes as enrich_of, severity_of
-from logsift.operators.monitoring import alert_flag, threshold_flag, with_cause_threshold
+from logsift.operators.monitoring import alert_flag, process_logs, threshold_flag, with_cause_threshold
 from logsift.plans import sql_parts as sql
+from logsift.plans.monitoring import load_rules
 from logsift.session import work_dir
-from logsift.sources.tables import read_table
+from logsift.sources.tables import read_table, spread
 
 PROBABILITIES_TYPE = "map<string,double>"
 WEBHOOK_SIREN = "\U0001F6A8"
@@ -165,6 +166,30 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_predictions(history(spark, data_dir))
 
 
+def latest_explanations(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
+    """The newest stored predictions with what explains them: cleaned text, actions and contact."""
+    return reports.latest_explanations(history(spark, data_dir), n)
+
+
+def reclassify_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify all stored predictions again with the present rules and show what changes.
+
+    Writes complete records (with catalog details of the new causes) to a table of their
+    own, ``reclassified``; the stored history stays as it is.
+    """
+    path = os.path.join(out_dir or work_dir(spark, "reclassify_history"), "reclassified")
+    old = history(spark, data_dir).withColumnsRenamed({"prediction": "old_prediction", "alert_triggered": "old_alert"})
+    new = process_logs(spread(old), load_rules(spark, data_dir), read_table(spark, data_dir, "cause_catalog"), id_col="pred_id",
+                       event_time_col="event_timestamp", processed_at_col="processed_at", carry=("old_prediction", "old_alert"))
+    was, now = F.coalesce("old_alert", F.lit(False)), F.col("alert_triggered")
+    change = (F.when(now & ~was, "raised").when(was & ~now, "dropped")
+              .when(~F.col("old_prediction").eqNullSafe(F.col("prediction")), "relabelled").otherwise("same"))
+    new.withColumnRenamed("log_id", "pred_id").withColumn("change", change).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(
+        "pred_id", "old_prediction", F.col("prediction").alias("new_prediction"), F.col("confidence").alias("new_confidence"),
+        "old_alert", F.col("alert_triggered").alias("new_alert"), "change")
+
+
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_alerts(alert_history(spark, data_dir))
 
@@ -277,3 +302,17 @@ LATEST_ALERTS_SQL = f"""SELECT rank::INTEGER AS rank, alert_id, alert_time, caus
 FROM (SELECT *, row_number() OVER (ORDER BY alert_time DESC NULLS LAST, alert_id DESC) AS rank
       FROM (SELECT *, {sql.event_time_sql('timestamp')} AS alert_time FROM alert_history))
 WHERE rank <= 25"""
+
+LATEST_EXPLANATIONS_SQL = """SELECT rank::INTEGER AS rank, pred_id, processed_at, prediction, cleaned_log,
+  array_to_string(recommended_actions, ' | ') AS actions, contact
+FROM (SELECT *, row_number() OVER (ORDER BY processed_at DESC, pred_id DESC) AS rank FROM prediction_history)
+WHERE rank <= 25"""
+
+RECLASSIFY_HISTORY_SQL = f"""WITH {sql.rule_grid_ctes('SELECT pred_id AS id, log AS text FROM prediction_history')},
+c AS (
+  SELECT h.pred_id, h.prediction AS old_prediction, d.prediction AS new_prediction, d.confidence AS new_confidence,
+    h.alert_triggered AS old_alert, d.confidence >= 0.7 AND d.prediction <> 'normal_operation' AS new_alert
+  FROM prediction_history h JOIN decided d ON d.id = h.pred_id)
+SELECT *, CASE WHEN new_alert AND old_alert IS NOT TRUE THEN 'raised' WHEN old_alert AND NOT new_alert THEN 'dropped'
+  WHEN old_prediction IS DISTINCT FROM new_prediction THEN 'relabelled' ELSE 'same' END AS change
+FROM c"""
