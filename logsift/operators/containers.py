@@ -117,8 +117,8 @@ def resolve_containers(lines: DataFrame, current: DataFrame, names: Sequence[str
     return non_empty.join(inv, F.col("container") == F.col("_name"), "inner").drop("_name")
 
 
-def backlog_tail(lines: DataFrame, tail: int = BACKLOG_TAIL) -> DataFrame:
-    """The newest ``tail`` non-empty lines of each container, rank 1 newest.
+def backlog_tail(lines: DataFrame, tail: int = BACKLOG_TAIL, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The newest ``tail`` non-empty lines of each container, rank 1 newest, with the columns ``carry``.
 
     A row_number filter over a per-container window plans as a partial group limit in each
     task before the shuffle, so a container with a third of all lines sends at most
@@ -127,7 +127,7 @@ def backlog_tail(lines: DataFrame, tail: int = BACKLOG_TAIL) -> DataFrame:
     w = Window.partitionBy("container").orderBy(F.desc("line_id"))
     ranked = lines.where(F.col("line") != F.lit("")).withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= F.lit(tail)).select(
-        "container", "line_id", F.col("rank").cast("int").alias("rank"), "line")
+        "container", "line_id", F.col("rank").cast("int").alias("rank"), "line", *carry)
 
 
 def union_raw_logs(host: DataFrame, containers: DataFrame) -> DataFrame:
