@@ -2,11 +2,15 @@
 
 The element trees of all pages of a host are merged into one site style tree: nodes are
 element paths, with classes and ids. What a site repeats on page after page (or fills from
-a few variants) is furniture; what differs from page to page is content. The importance of
-a node is the entropy of the texts it holds over the site's pages, from 0 (always the same)
-to 1 (always different), and branches of low importance are cut from each page. Elements
-that declare what they are need no statistics: menus, forms or adverts never are content,
-and an article always is, even if all pages of a host carry the same one.
+a few variants) is furniture, inside articles too; what differs from page to page is
+content. The importance of a node is 1 less the mean entropy of its texts over the pages that
+have the node: 0 if all show the same, 1 if each shows its own. Nodes of low importance are
+cut from each page, and so is a single text that most pages repeat in a node of varied ones,
+such as a notice among the paragraphs. Pages with the same texts count once, so an article
+does not become furniture by being copied.
+
+Menus, forms and adverts can differ on every page and still are no content. Elements that
+declare themselves as such are therefore left out in any case.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -34,6 +38,7 @@ social sponsor sponsored subscribe toolbar widget
 """.split())
 MIN_PAGES = 10
 LOW_IMPORTANCE = 0.3
+COMMON_SHARE = 0.5
 
 
 class _Blocks(HTMLParser):
@@ -42,16 +47,15 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, bool]] = []  # tag, node name, dropped, in an article
-        self.blocks: list[dict[str, str | bool]] = []
+        self.blocks: list[dict[str, str]] = []
         self.text: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            inside = bool(self.open) and self.open[-1][3]
             path = ">".join(node for tag, node, *_ in self.open if tag not in INLINE)
-            self.blocks.append({"path": path, "article": inside, "text": text})
+            self.blocks.append({"path": path, "text": text})
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -87,8 +91,8 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[dict[str, str | bool]]:
-    """Text blocks of a page outside declared furniture: path, whether in an article, and text.
+def page_blocks(html: str | None) -> list[dict[str, str]]:
+    """Text blocks of a page outside declared furniture: path and text.
 
     White space in a block, non-breaking spaces included, becomes one space.
     """
@@ -99,14 +103,30 @@ def page_blocks(html: str | None) -> list[dict[str, str | bool]]:
     return parser.blocks
 
 
-def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the ``paths`` outside articles whose texts hardly vary over at least MIN_PAGES pages."""
-    blocks = pages.select("host", F.explode("blocks").alias("block")).where("not block.article")
-    texts = blocks.groupBy("host", F.col("block.path").alias("path"), F.xxhash64("block.text").alias("text")).count()
-    n, spread = F.sum("count"), F.sum(F.col("count") * F.log("count"))
-    nodes = texts.groupBy("host", "path").agg(n.alias("n"), ((F.log(n) - spread / n) / F.log(n)).alias("importance"))
-    low = nodes.where((F.col("n") >= MIN_PAGES) & (F.col("importance") < LOW_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
+def _node(block: Column) -> Column:
+    return F.xxhash64(block["path"])
+
+
+def _text(block: Column) -> Column:
+    return F.xxhash64(block["path"], block["text"])
+
+
+def repeated_parts(pages: DataFrame) -> DataFrame:
+    """Per ``host``, the ``parts`` to cut: hashes of unimportant nodes, and of texts that most pages with their node show.
+
+    Only nodes that at least MIN_PAGES different pages have are judged.
+    """
+    blocks = pages.select("host", F.xxhash64("blocks.text").alias("page"), F.explode("blocks").alias("block"))
+    blocks = blocks.select("host", "page", _node(F.col("block")).alias("node"), _text(F.col("block")).alias("text"))
+    sizes = blocks.select("host", "node", "page").distinct().groupBy("host", "node").agg(F.count("*").alias("pages"))
+    sizes = sizes.where(F.col("pages") >= MIN_PAGES)
+    texts = blocks.distinct().groupBy("host", "node", "text").agg(F.count("*").alias("shown"))
+    entropy = F.sum(F.col("shown") * F.log("shown")) / F.sum("shown")
+    nodes = texts.groupBy("host", "node").agg(entropy.alias("entropy")).join(sizes, ["host", "node"])
+    low = nodes.where(1 - F.col("entropy") / F.log("pages") < LOW_IMPORTANCE).select("host", F.col("node").alias("part"))
+    often = texts.where(F.col("shown") > COMMON_SHARE * MIN_PAGES).join(sizes, ["host", "node"])
+    common = often.where(F.col("shown") > COMMON_SHARE * F.col("pages")).select("host", F.col("text").alias("part"))
+    return low.union(common).groupBy("host").agg(F.collect_list("part").alias("parts"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -115,14 +135,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks are joined in page order by one space. A null page counts as empty; pages of
     null or unreadable url are compared with each other.
     """
-    @arrow_udf("array<struct<path:string,article:boolean,text:string>>")
+    @arrow_udf("array<struct<path:string,text:string>>")
     def blocks(html: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("path", pa.string()), ("article", pa.bool_()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
         return pa.array([page_blocks(page.as_py()) for page in html], kind)
 
     parsed = stored(pages.select("page_id", "url", split_url(F.col("url"))[0].alias("host"), blocks("html").alias("blocks")), "page-blocks")
-    doubtful = F.exists("blocks", lambda b: ~b["article"])
-    kept = F.filter("blocks", lambda b: b["article"] | F.col("paths").isNull() | ~F.array_contains("paths", b["path"]))
-    cut = parsed.where(doubtful).join(unimportant_nodes(parsed), "host", "left").select("page_id", "url", kept.alias("blocks"))
-    return parsed.where(~doubtful).select("page_id", "url", "blocks").union(cut).select(
-        "page_id", "url", F.array_join(F.transform("blocks", lambda b: b["text"]), " ").alias("text"))
+    # Stored, its size is known: if it is small, the page texts need not be shuffled to meet it.
+    repeated = stored(repeated_parts(parsed), "repeated-parts")
+    kept = F.filter("blocks", lambda b: F.col("parts").isNull() | ~(
+        F.array_contains("parts", _node(b)) | F.array_contains("parts", _text(b))))
+    return parsed.join(repeated, "host", "left").select(
+        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))

@@ -244,6 +244,19 @@ def test_page_text(spark):
     assert all(found[i] == f"text {i}" for i in range(20))
 
 
+def test_page_text_without_what_a_site_repeats_in_its_articles(spark):
+    bar = "<ul class=tools><li>Print<li>Mail<li>Save</ul>"
+    site = [(i, f"http://s.org/{i}", f"<nav>menu {i}</nav><article><p>first {i}<p>second {i}<p>Write to us!{bar}"
+             f"<div class=mood>Mood {i % 2}</div></article>") for i in range(40)]
+    copies = [(100 + i, "http://copies.org/", f"<nav>menu {i}</nav><main><p>one<p>two</main>") for i in range(40)]
+    few = [(200 + i, f"http://few.org/{i}", f"<footer>end</footer><main><p>text {i}<p>Write to us!</main>") for i in range(3)]
+    pages = spark.createDataFrame(site + copies + few, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in site_style.extract_text(pages).collect()}
+    assert all(found[i] == f"first {i} second {i}" for i in range(40))
+    assert all(found[100 + i] == "one two" for i in range(40))
+    assert all(found[200 + i] == f"text {i} Write to us!" for i in range(3))
+
+
 def test_pipeline_keeps_columns_and_survives_odd_rows(spark, odd_dir, empty):
     kept = spark.read.parquet(odd_dir + "/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
