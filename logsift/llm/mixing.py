@@ -1,81 +1,78 @@
 """Interleaving sources so that every stretch of the training order has the target weights.
 
-Documents are gathered into blocks of one source each. A source with weight w should have
-received w x t blocks after t blocks of output; its i-th block is therefore released at
-i / w and due by (i + 1) / w. Taking, of the released blocks, the one due earliest meets
-all deadlines and so keeps each source within one block of its weight at every point.
-
-The schedule repeats after a frame of a fixed number of blocks. Only the frame is scheduled
-on the driver; the position of every block follows from it by arithmetic, for any amount
-of data. No document is dropped or repeated: when a source has run out, the others go on
-in proportion to their weights.
+Documents are gathered into blocks of one source each. Ideally all sources would flow at once,
+each at a rate in proportion to its weight, and when one has run out the others go on in
+proportion to theirs. A block is released when its source's flow reaches its start and due
+when the flow reaches its end. Taking, of the released blocks, the one due earliest meets all
+deadlines and so keeps each source within one block of its flow at every point.
+
+Times are computed in whole numbers from the exact weights, so no error adds up however long
+the order is. The driver schedules all blocks, one after another. No document is dropped or
+repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FRAME_BLOCKS = 256
 BLOCK_CHARS = 1 << 16
+PART_BLOCKS = 1 << 12
 BUCKET_BITS = 8
 ORDER_SEED = 7
-PLAN_SCHEMA = "source string, first long, last long, per_frame long, frame long, start long, slots array<long>"
+PLAN_SCHEMA = "source string, part long, positions array<long>"
 
 
-def schedule_frame(blocks: list[int]) -> list[list[int]]:
-    """Slots of each source's blocks in a frame that holds ``blocks[k]`` blocks of source k.
+def whole_weights(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    scale = lcm(*(w.denominator for w in exact))
+    return [int(w * scale) for w in exact]
 
-    Earliest deadline first; of equal deadlines the source named first.
-    """
-    length = sum(blocks)
-    releases = sorted((i * length // n, -(-(i + 1) * length // n), k) for k, n in enumerate(blocks) for i in range(n))
-    slots: list[list[int]] = [[] for _ in blocks]
-    waiting: list[tuple[int, int]] = []
-    at = 0
-    for slot in range(length):
-        while at < length and releases[at][0] <= slot:
-            heapq.heappush(waiting, releases[at][1:])
-            at += 1
-        slots[heapq.heappop(waiting)[1]].append(slot)
-    return slots
+
+def block_windows(blocks: list[int], weights: list[int], k: int) -> Iterator[tuple[int, int]]:
+    """For each block of source ``k``, the first position it may have and the one it must be before."""
+    ending = sorted(range(len(blocks)), key=lambda s: Fraction(blocks[s], weights[s]))
+    rate, ended, at, release = sum(weights), 0, 0, 0
+    for i in range(1, blocks[k] + 1):
+        while blocks[ending[at]] * weights[k] < i * weights[ending[at]]:  # this source ends before the flow of k reaches i
+            rate, ended, at = rate - weights[ending[at]], ended + blocks[ending[at]], at + 1
+        whole, rest = divmod(i * rate, weights[k])
+        yield release, ended + whole + (rest > 0)
+        release = ended + whole
 
 
-def share_slots(weights: list[float], slots: int) -> list[int]:
-    """Divide ``slots`` in proportion to ``weights``, by largest remainder and at least one each."""
-    exact = [w * slots / sum(weights) for w in weights]
-    shares = [max(1, int(x)) for x in exact]
-    for k in sorted(range(len(weights)), key=lambda k: shares[k] - exact[k])[:max(0, slots - sum(shares))]:
-        shares[k] += 1
-    return shares
+def schedule(blocks: list[int], weights: list[int]) -> list[array]:
+    """Positions of each source's blocks: earliest deadline first; of equal deadlines the source named first."""
+    windows = [block_windows(blocks, weights, k) for k in range(len(blocks))]
+    coming = [(*next(window), k) for k, window in enumerate(windows)]
+    heapq.heapify(coming)
+    waiting: list[tuple[int, int]] = []
+    positions = [array("q") for _ in blocks]
+    for position in range(sum(blocks)):
+        while coming and coming[0][0] <= position:
+            _, due, k = coming[0]
+            heapq.heappush(waiting, (due, k))
+            if following := next(windows[k], None):
+                heapq.heapreplace(coming, (*following, k))
+            else:
+                heapq.heappop(coming)
+        positions[heapq.heappop(waiting)[1]].append(position)
+    return positions
 
 
 def plan_mix(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> list[tuple]:
-    """Rows that place the blocks of every source: see ``PLAN_SCHEMA``.
-
-    Blocks ``first`` up to ``last`` of a source go to frames of ``frame`` blocks from
-    position ``start`` on, ``per_frame`` blocks to each, in its ``slots``.
-    """
-    left = {s: n for s, n in sorted(blocks.items(), key=lambda x: (x[0] is None, x[0])) if n}
-    done, start, rows = dict.fromkeys(left, 0), 0, []
-    while left:
-        names = list(left)
-        shares = share_slots([weights[s] for s in names], max(FRAME_BLOCKS, 4 * len(names)))
-        frames = min(left[s] // n for s, n in zip(names, shares))
-        for count, take in ((frames, shares), (1, [min(n, left[s] - frames * n) for s, n in zip(names, shares)])):
-            if not count:
-                continue
-            length = sum(take)
-            for source, n, slots in zip(names, take, schedule_frame(take)):
-                if n:
-                    rows.append((source, done[source], done[source] + count * n, n, length, start, slots))
-                    done[source] += count * n
-            start += count * length
-        left = {s: blocks[s] - done[s] for s in names if blocks[s] > done[s]}
-    return rows
+    """Positions of the blocks of every source, PART_BLOCKS to a row: see ``PLAN_SCHEMA``."""
+    names = sorted((s for s, n in blocks.items() if n), key=lambda s: (s is None, s))
+    placed = schedule([blocks[s] for s in names], whole_weights([weights[s] for s in names]))
+    return [(s, first // PART_BLOCKS, positions[first:first + PART_BLOCKS].tolist())
+            for s, positions in zip(names, placed) for first in range(0, len(positions), PART_BLOCKS)]
 
 
 def tempered_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) -> dict[str | None, float]:
@@ -109,14 +106,12 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, bloc
     ranked = ranked.withColumn("rank", F.col("before") + F.col("within")).withColumn(
         "block", F.floor(F.col("rank") / block_chars))
     placed = docs.sparkSession.createDataFrame(plan, PLAN_SCHEMA).select(
-        F.struct("source").alias("planned"), "first", "last", "per_frame", "frame", "start", "slots")
-    since = F.col("block") - F.col("first")
+        F.struct("source").alias("planned"), F.col("part").alias("planned_part"), "positions")
     return ranked.join(
-        F.broadcast(placed), (F.col("from") == F.col("planned")) & (since >= 0) & (F.col("block") < F.col("last"))
+        F.broadcast(placed), (F.col("from") == F.col("planned")) & (F.floor(F.col("block") / PART_BLOCKS) == F.col("planned_part"))
     ).select(
         "document", F.col("from.source").alias("source"), "size", "block",
-        (F.col("start") + F.floor(since / F.col("per_frame")) * F.col("frame")
-         + F.element_at("slots", (since % F.col("per_frame") + 1).cast("int"))).alias("position"), "rank")
+        F.element_at("positions", (F.col("block") % PART_BLOCKS + 1).cast("int")).alias("position"), "rank")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

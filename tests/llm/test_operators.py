@@ -112,11 +112,7 @@ def test_close_pairs_of_a_large_group():
 
 def test_mix_keeps_every_source_within_a_block_of_its_weight(docs, empty):
     weights = {"a": 5.0, "b": 2.0, "c": 1.0}
-    order = {}
-    for source, first, last, per_frame, frame, start, slots in mixing.plan_mix({"a": 5_000, "b": 5_000, "c": 5_000}, weights):
-        for block in range(first, last):
-            i = block - first
-            order[start + i // per_frame * frame + slots[i % per_frame]] = source
+    order = {at: source for source, _, positions in mixing.plan_mix({"a": 5_000, "b": 5_000, "c": 5_000}, weights) for at in positions}
     assert sorted(order) == list(range(15_000))
     given = dict.fromkeys(weights, 0)
     for t in range(7_000):
@@ -130,6 +126,25 @@ def test_mix_keeps_every_source_within_a_block_of_its_weight(docs, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("blocks, weights", [
+    ([20_000] + [2_000] * 19, [10.0] + [1.0] * 19),
+    ([30_000, 9_000, 40, 3], [1.0, 0.3 ** 0.5, 0.0001, 1e-9]),
+    ([700, 1, 5_000, 900, 12_000], [700 ** 0.5, 1.0, 5_000 ** 0.5, 900 ** 0.5, 12_000 ** 0.5]),
+])
+def test_long_mix_stays_within_a_block_of_any_weights(blocks, weights):
+    blocks, weights = np.array(blocks), np.array(weights)
+    order = np.full(blocks.sum(), -1)
+    for source, part, positions in mixing.plan_mix({f"{k:02}": int(n) for k, n in enumerate(blocks)}, {f"{k:02}": w for k, w in enumerate(weights)}):
+        assert list(positions) == sorted(positions) and (order[positions] == -1).all()
+        order[positions] = int(source)
+    given = np.cumsum(order[:, None] == np.arange(len(blocks)), axis=0)
+    assert (given[-1] == blocks).all()
+    ends = np.sort(np.append(blocks / weights, 0))  # all sources flow at once, until each has run out
+    flown = np.minimum(ends[:, None] * weights, blocks)
+    due = np.stack([np.interp(np.arange(1, len(order) + 1), flown.sum(axis=1), flow) for flow in flown.T], axis=1)
+    assert np.abs(given - due).max() < 1 + 1e-6
+
+
 def test_sketches_find_edits(docs, empty, spark):
     found = sketches.edit_with_next(docs).select(
         "doc_id", "text", "edited", "own", sketches.containment(sketches.F.col("own"), sketches.F.col("edited_sketch")).alias("near")).collect()
