@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: cells by spherical k-means, exact cosines within cells.
 
-Two vectors of cosine 0.95 can lie on either side of a border between cells. A vector is
-therefore also shown to every other cell whose border it is close to, so that each vector
-meets all its near duplicates in the cell it belongs to.
+Two near duplicates can lie on either side of a border between cells. A vector is therefore
+also shown to every other cell whose border is no further from it than a near duplicate can
+be, so that each vector meets all of them in the cell it belongs to. Where vectors have no
+clusters, most borders are that close; fewer cells are used then, down to comparing all pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from logsift.llm.storage import stored
 SAMPLE_VECTORS = 40_000
 VECTORS_PER_CELL = 100
 MAX_CELLS = 4_000
-BORDER = 0.12
-CHUNK = 2_000
+SHOWN_CELLS = 16
+TRIED_VECTORS = 2_000
+CHUNK = 4_000
+SLICE = 1_000
 
 
 def _usable(vector: Column) -> Column:
@@ -32,32 +35,49 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def fit_cells(vectors: DataFrame, seed: int = 11) -> np.ndarray:
+def border_width(threshold: float) -> float:
+    """Sine of the angle between vectors of cosine ``threshold``: how far from a border a vector can have such a partner behind it."""
+    return float(np.sqrt(1 - min(1.0, max(0.0, threshold)) ** 2))
+
+
+def near_cells(unit: np.ndarray, centres: np.ndarray, border: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell each unit vector belongs to, and a matrix of the cells it is to be shown to."""
+    squares = (centres ** 2).sum(axis=1)
+    between = np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * centres @ centres.T))
+    near = unit @ centres.T
+    home = near.argmax(axis=1)
+    return home, near.max(axis=1)[:, None] - near <= border * between[home] + 1e-9
+
+
+def fit_cells(vectors: DataFrame, border: float, seed: int = 11) -> np.ndarray:
     """Unit centres of cells for ``vector``, fitted on a sample of at most SAMPLE_VECTORS rows.
 
-    The number of cells follows the number of vectors up to MAX_CELLS.
+    The number of cells follows the number of vectors up to MAX_CELLS. It is halved until a
+    vector is shown to SHOWN_CELLS cells or fewer, on average over TRIED_VECTORS of the sample.
     """
     n, length = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     cells = min(MAX_CELLS, n // VECTORS_PER_CELL)
     if cells < 2:
         return np.zeros((1, length))
     sample = vectors.orderBy(F.xxhash64("vector"), "item").limit(SAMPLE_VECTORS).select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(stored(sample, "sample"))
+    sample = stored(sample, "sample")
+    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(sample)
     centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    tried = _unit(np.array([r.features.toArray() for r in sample.limit(TRIED_VECTORS).collect()]))
+    while near_cells(tried, centres, border)[1].sum() > SHOWN_CELLS * len(tried):
+        centres = centres[::2]
+    return centres
 
 
 def show_to_cells(vectors: DataFrame, centres: np.ndarray, border: float) -> DataFrame:
     """One row per cell that a vector belongs to (``home``) or is near the border of."""
-    between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for first in range(0, whole.num_rows, CHUNK):
-                batch = whole.slice(first, CHUNK)
-                near = _unit(batch.column("vector")) @ centres.T
-                home = near.argmax(axis=1)
-                row, cell = np.nonzero(near.max(axis=1)[:, None] - near <= border * between[home])
+            for first in range(0, whole.num_rows, SLICE):
+                batch = whole.slice(first, SLICE)
+                home, shown = near_cells(_unit(_matrix(batch.column("vector"))), centres, border)
+                row, cell = np.nonzero(shown)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(name).take(pa.array(row)) for name in ("item", "copies", "vector")
                 ] + [pa.array(cell, pa.int64()), pa.array(cell == home[row])], names=["item", "copies", "vector", "cell", "home"])
@@ -66,8 +86,11 @@ def show_to_cells(vectors: DataFrame, centres: np.ndarray, border: float) -> Dat
         show, "item long, copies long, vector array<double>, cell long, home boolean")
 
 
-def _unit(vectors: pa.Array) -> np.ndarray:
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of extreme values stay finite
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -75,48 +98,55 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 def link_vectors(shown: DataFrame, threshold: float) -> DataFrame:
     """Compare the vectors of each cell with all that are shown to it.
 
-    Returns, per vector and part of its cell, ``links`` (vectors of at least ``threshold``
-    cosine, copies included) and ``root`` (a linked vector; the roots join all links).
-    Large cells are dealt out as pairs of chunks.
+    Returns, per linked vector and part of a cell, ``links`` (vectors of at least ``threshold``
+    cosine, itself and copies included; 0 where it is only shown) and ``root`` (a vector in
+    reach; the roots join all links). Large cells are dealt out as pairs of chunks.
     """
-    sizes = shown.groupBy("cell").agg(F.ceil(F.count("item") / CHUNK).cast("int").alias("chunks"))
-    chunk = F.pmod(F.xxhash64("item"), F.col("chunks")).cast("int")
-    dealt = shown.join(sizes, "cell").withColumn("chunk", chunk)
-    every = F.sequence(F.lit(0), F.col("chunks") - 1)
-    homes = dealt.where("home").withColumn("other", F.explode(every)).select(
-        "cell", "chunk", "other", "item", "copies", "vector", F.lit(True).alias("asks"))
-    others = dealt.withColumn("asking", F.explode(every)).select(
-        "cell", F.col("asking").alias("chunk"), F.col("chunk").alias("other"), "item", "copies", "vector", F.lit(False).alias("asks"))
+    def chunks(rows: Column) -> Column:
+        return F.greatest(F.lit(1), F.ceil(rows / CHUNK)).cast("int")
+
+    sizes = shown.groupBy("cell").agg(chunks(F.count_if("home")).alias("asking"), chunks(F.count("item")).alias("asked"))
+    dealt = shown.join(F.broadcast(sizes), "cell")
+    asking, asked = (F.pmod(F.xxhash64("item"), F.col(n)).cast("int") for n in ("asking", "asked"))
+    homes = dealt.where("home").select(
+        "cell", asking.alias("chunk"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("other"),
+        "item", "copies", "vector", F.lit(True).alias("asks"))
+    others = dealt.select(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)).alias("chunk"), asked.alias("other"),
+        "item", "copies", "vector", F.lit(False).alias("asks"))
 
     def compare(part: pa.Table) -> pa.Table:
         part = part.combine_chunks()
         asks = part.column("asks").to_numpy()
         items, copies = part.column("item").to_numpy(), part.column("copies").to_numpy()
-        vectors = _unit(part.column("vector").combine_chunks())
-        a, b = np.nonzero(vectors[asks] @ vectors[~asks].T >= threshold)
-        links = np.bincount(a, weights=copies[~asks][b], minlength=int(asks.sum())).astype(np.int64)
+        vectors = _unit(_matrix(part.column("vector").combine_chunks()))
+        asking, asked = vectors[asks], vectors[~asks].T
+        found = [np.nonzero(asking[i:i + SLICE] @ asked >= threshold) for i in range(0, len(asking), SLICE)]
+        a = np.concatenate([np.zeros(0, int), *(rows + i * SLICE for i, (rows, _) in enumerate(found))])
+        b = np.concatenate([np.zeros(0, int), *(columns for _, columns in found)])
         names, at = np.unique(items, return_inverse=True)
-        roots = local_roots(len(names), at[asks][a], at[~asks][b])
-        return pa.table({"item": items[asks], "links": links, "root": names[roots[at[asks]]]})
+        a, b, copies = at[asks][a], at[~asks][b], copies[~asks][b]
+        links = np.bincount(a, weights=copies, minlength=len(names)).astype(np.int64)
+        linked = np.union1d(a, b)  # those only shown here too: the link may be all that joins two groups
+        return pa.table({"item": names[linked], "links": links[linked], "root": names[local_roots(len(names), a, b)[linked]]})
 
     return homes.union(others).groupBy("cell", "chunk", "other").applyInArrow(compare, "item long, links long, root long")
 
 
-def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, border: float = BORDER) -> DataFrame:
+def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Links and groups of vectors whose cosine is at least ``threshold``.
 
     Takes vec_id and embedding; returns one row per input row: vec_id, n_links (other vectors
     linked directly), component_id (smallest vec_id in reach) and kept (whether it is that
     one). Null and zero vectors and those with null or non-finite components link with
-    nothing. Equal vectors are compared once. A pair further than ``border`` across the border
-    between its cells could be missed; with the square root of 2 - 2 x threshold none can be,
-    at the price of more comparisons. All usable vectors must have one length.
+    nothing. Equal vectors are compared once. All usable vectors must have one length.
     """
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     usable = rows.where(_usable(F.col("vector")))
     items = stored(usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first")).withColumn(
         "item", F.monotonically_increasing_id()), "vectors")
-    links = stored(link_vectors(show_to_cells(items, fit_cells(items), border), threshold), "links")
+    border = border_width(threshold)
+    links = stored(link_vectors(show_to_cells(items, fit_cells(items, border), border), threshold), "links")
     roots = connected_components(links.select(F.col("item").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "item")
     counts = links.groupBy("item").agg((F.sum("links") - 1).alias("n_links"))
     grouped = items.select("item", "vector", "first").join(counts, "item").join(roots, "item", "left").withColumn(

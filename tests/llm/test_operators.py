@@ -188,6 +188,20 @@ def test_embedding_links_equal_brute_force(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("length, spread", [(8, 0.09), (24, 0.05)])
+def test_embedding_links_across_many_cells_equal_brute_force(spark, length, spread):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(1_500, length))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    vectors = np.repeat(centres, 4, axis=0) + spread * rng.normal(size=(6_000, length))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in embeddings.near_duplicates(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    a, b = np.nonzero(unit @ unit.T >= 0.95)
+    assert [found[i].n_links for i in range(6_000)] == (np.bincount(a) - 1).tolist()
+    assert [found[i].component_id for i in range(6_000)] == components.local_roots(6_000, a, b).tolist()
+
+
 def labelled(spark, spoil) -> tuple:
     rng = random.Random(9)
     texts = [(i, spoil(sentence(rng, 60), i, rng) if i % 3 == 0 else sentence(rng, 60)) for i in range(400)]
