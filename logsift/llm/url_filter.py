@@ -10,9 +10,7 @@ of unwanted ones, and what else these hosts have in their addresses is learned f
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,7 +20,6 @@ from pyspark.sql.functions import arrow_udf
 from logsift.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-PIECE = re.compile("[a-z]+")
 # Words that hardly occur in the addresses of other than gambling, pill, sex, spam, fraud and advertising sites.
 UNWANTED = """
 ads adserver adult baccarat betting bets bingo blackjack bukkake camgirls casino casinos cialis clickbait cracks
@@ -42,10 +39,10 @@ service shop site smart social soft solar space sport star start store story stu
 test the time today tool top town toy track trade travel video view visit voice water way web week wiki win wine
 woman work world your zone
 """.split()
-KNOWN_WORDS = 200_000
 LONGEST_WORD = 24
 SMOOTHING = 1_000.0
 UNSEEN_COUNT = 0.05
+SHORTEST_WORD = min(map(len, (*UNWANTED, *ORDINARY)))
 EXAMPLES_PER_WORD = 2
 
 
@@ -71,77 +68,78 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.array_max(F.array(*[fits(*r) for r in rules]))
 
 
-def splitter(counts: dict[str, int]) -> Callable[[str], list[str]]:
-    """A function that splits run-together letters into their likeliest words."""
-    total = sum(counts.values())
-    known = {word: math.log(n / total) for word, n in counts.items()}
-    longest = max(map(len, known))
-
+def split_letters(letters: str, known: dict[str, int], total: int) -> list[str]:
+    """Split run-together letters into their likeliest words, given the counts of all ``known`` words in them."""
     def chance(word: str) -> float:
-        return known.get(word, -math.log(total) - 2.3 * len(word))  # a new word: ten times less likely with each letter
+        if word in known:
+            return math.log(known[word] / total)
+        return -math.log(total) - 2.3 * len(word)  # a new word: ten times less likely with each letter
+
+    best = [(0.0, 0)]
+    for end in range(1, len(letters) + 1):
+        best.append(max((best[s][0] + chance(letters[s:end]), s) for s in range(max(0, end - LONGEST_WORD), end)))
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[best[end][1]:end])
+        end = best[end][1]
+    return words[::-1]
+
+
+def _pieces(host: str, path: str) -> Column:
+    return F.filter(F.split(F.lower(F.concat_ws("/", host, path)), "[^a-z]+"), lambda piece: piece != "")
+
+
+def split_pieces(pieces: DataFrame) -> DataFrame:
+    """The ``words`` of every distinct ``piece``, split by how many hosts use each word on its own."""
+    common = pieces.where(F.length("piece").between(3, LONGEST_WORD)).groupBy(F.col("piece").alias("word")).agg(
+        F.count("*").alias("n")).where("n > 1")
+    sums = common.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    typical = max(10, sums[0] // (sums[1] + 1))
+    given = [(word, typical) for word in sorted({*UNWANTED, *ORDINARY})]
+    total = sums[0] + typical * len(given)
+    counts = stored(common.union(pieces.sparkSession.createDataFrame(given, "word string, n long")).groupBy("word").agg(
+        F.sum("n").alias("n")), "url-counts")
 
-    @lru_cache(maxsize=100_000)
-    def split(letters: str) -> list[str]:
-        best = [(0.0, 0)]
-        for end in range(1, len(letters) + 1):
-            starts = {*range(max(0, end - longest), end), max(0, end - LONGEST_WORD)}
-            best.append(max((best[s][0] + chance(letters[s:end]), s) for s in starts))
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[best[end][1]:end])
-            end = best[end][1]
-        return words[::-1]
+    @arrow_udf("array<string>")
+    def split(letters: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([split_letters(text, {k["word"]: k["n"] for k in found or ()}, total)
+                         for text, found in zip(letters.to_pylist(), known.to_pylist())], pa.list_(pa.string()))
 
-    return split
+    distinct = pieces.select("piece").distinct()
+    lengths = F.sequence(F.lit(SHORTEST_WORD), F.lit(LONGEST_WORD))
+    parts = F.flatten(F.transform(F.sequence(F.lit(1), F.length("piece")), lambda start: F.transform(
+        F.filter(lengths, lambda n: start + n <= F.length("piece") + 1), lambda n: F.col("piece").substr(start, n))))
+    known = distinct.select("piece", F.explode(F.array_distinct(parts)).alias("word")).join(counts, "word").groupBy("piece").agg(
+        F.collect_list(F.struct("word", "n")).alias("known"))
+    return stored(distinct.join(known, "piece", "left").select("piece", split("piece", "known").alias("words")), "url-splits")
 
 
-def train(urls: DataFrame) -> Callable[[Column, Column], Column]:
-    """Learn words and their weights from ``host`` and ``path`` of all addresses.
+def address_odds(urls: DataFrame) -> DataFrame:
+    """Log odds that an address is unwanted, for every distinct ``host`` and ``path``.
 
-    Every host counts once for each of its words, however many pages it has. Returns a
-    function from host and path to the log odds that an address is unwanted. The model holds
-    the KNOWN_WORDS words that most hosts use.
+    Words and their weights are learned from all addresses. Every host counts once for each of
+    its words, however many pages it has.
     """
-    pieces = urls.select("host", F.explode(F.array_distinct(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+"))).alias("piece"))
-    pieces = stored(pieces.where("piece <> ''").distinct(), "url-pieces")
-    common = pieces.where(F.length("piece").between(3, LONGEST_WORD)).groupBy("piece").count().where("count > 1")
-    counts = {r.piece: r["count"] for r in common.orderBy(F.desc("count"), "piece").limit(KNOWN_WORDS).collect()}
-    typical = max(10, sum(counts.values()) // (len(counts) + 1))
-    for word in (*UNWANTED, *ORDINARY):
-        counts[word] = counts.get(word, 0) + typical
-
-    @arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
-        split = splitter(counts)
-        return pa.array([split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
-
-    used = pieces.select("host", F.explode(words("piece")).alias("word")).distinct()
+    addresses = urls.select("host", "path").distinct()
+    pieces = stored(addresses.select("host", F.explode(_pieces("host", "path")).alias("piece")).distinct(), "url-pieces")
+    splits = split_pieces(pieces)
+    used = stored(pieces.join(splits, "piece").select("host", F.explode("words").alias("word")).distinct(), "url-host-words")
     unwanted = used.groupBy("host").agg(F.max(F.col("word").isin(UNWANTED)).alias("unwanted"))
     hosts = unwanted.agg(F.count_if("unwanted"), F.count_if(~F.col("unwanted"))).first()
     prior = math.log((hosts[0] + 1) / (hosts[1] + 1))
-    used = used.join(unwanted, "host").groupBy("word").agg(
-        F.sum(F.col("unwanted").cast("long")).alias("bad"), F.sum((~F.col("unwanted")).cast("long")).alias("good"))
-    used = stored(used, "url-words")
-    sizes = used.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
+    seen = stored(used.join(unwanted, "host").groupBy("word").agg(
+        F.sum(F.col("unwanted").cast("long")).alias("bad"), F.sum((~F.col("unwanted")).cast("long")).alias("good")), "url-words")
+    sizes = seen.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0)), F.count("*")).first()
     bad, good, distinct = sizes[0] + EXAMPLES_PER_WORD * len(UNWANTED), sizes[1], sizes[2] + len(UNWANTED)
-
-    def weight(in_bad: float, in_good: float) -> float:
-        ordinary = (in_good + UNSEEN_COUNT) / (good + UNSEEN_COUNT * distinct)
-        return math.log((in_bad + SMOOTHING * ordinary) / (bad + SMOOTHING) / ordinary)
-
-    seen = {r.word: (r.bad, r.good) for r in used.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(KNOWN_WORDS).collect()}
-    for word in UNWANTED:
-        seen[word] = (seen.get(word, (0, 0))[0] + EXAMPLES_PER_WORD, seen.get(word, (0, 0))[1])
-    weights, unseen = {word: weight(*n) for word, n in seen.items()}, weight(0, 0)
-
-    @arrow_udf("double")
-    def log_odds(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        split = splitter(counts)
-        return pa.array([
-            prior + sum(weights.get(w, unseen) for piece in PIECE.findall(f"{host}/{path.lower()}") for w in split(piece))
-            for host, path in zip(hosts.to_pylist(), paths.to_pylist())], pa.float64())
-
-    return log_odds
+    in_bad = F.col("bad") + F.when(F.col("word").isin(UNWANTED), EXAMPLES_PER_WORD).otherwise(0)
+    ordinary = (F.col("good") + UNSEEN_COUNT) / (good + UNSEEN_COUNT * distinct)
+    weights = seen.select("word", F.log((in_bad + SMOOTHING * ordinary) / (bad + SMOOTHING) / ordinary).alias("weight"))
+    weighed = stored(splits.select("piece", F.explode("words").alias("word")).join(weights, "word").groupBy("piece").agg(
+        F.sum("weight").alias("weight")), "url-weights")
+    sums = addresses.select("host", "path", F.explode(_pieces("host", "path")).alias("piece")).join(weighed, "piece").groupBy(
+        "host", "path").agg(F.sum("weight").alias("weight"))
+    return addresses.join(sums, ["host", "path"], "left").select(
+        "host", "path", (F.lit(prior) + F.coalesce("weight", F.lit(0.0))).alias("log_odds"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -152,7 +150,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    judged = urls.withColumn("log_odds", train(urls)(F.col("host"), F.col("path"))).withColumn(
+    judged = urls.join(address_odds(urls), ["host", "path"]).withColumn(
         "found", matching_rule(F.col("host"), F.col("path"), rules))
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce(
         "found.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict"), "log_odds")

@@ -262,6 +262,14 @@ def test_url_rules_and_words(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_words_are_all_known_however_rare(spark):
+    word = url_filter.F.expr("translate(lpad(id, 6, '0'), '0123456789', 'bcdfghjklm')")
+    common = spark.range(210_000).select(url_filter.F.explode(url_filter.F.expr("array('a', 'b', 'c')")).alias("host"), word.alias("piece"))
+    rare = [("d", "zzuyyi"), ("e", "zzuyyi"), ("d", "zzoyya"), ("e", "zzoyya"), ("f", "zzuyyizzoyya")]
+    splits = url_filter.split_pieces(common.union(spark.createDataFrame(rare, common.schema)))
+    assert splits.where("piece = 'zzuyyizzoyya'").first().words == ["zzuyyi", "zzoyya"]
+
+
 def test_page_text(spark):
     page = ("<html><head><title>T</title><script>a='</p>'</script></head><body><nav><a>Menu</a></nav><article><h1>A &amp; B</h1>"
             "<p><b>one\n  two<br><p>th<i>re</i>e &lt;4<div class='reader-comments'>me too</div></article><aside>x</aside><footer>&copy;</footer>")
