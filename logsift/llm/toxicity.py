@@ -96,24 +96,28 @@ def train(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str], Callab
     """Learn from the labelled documents outside the held-out fold.
 
     Returns a function that adds ``toxicity`` (0 to 1) to a DataFrame with a ``text`` column.
-    Trees learn from three quarters of the training rows and are calibrated on the rest.
+    Trees learn from three quarters of the training rows and are calibrated on the rest;
+    if either part lacks a label, both use all training rows.
     Without documents of both labels every score is the share of toxic ones, or 0.
     """
     rows = stored(training_rows(docs, labels, "toxic", FOLDS, FOLD), "toxicity-labels")
     fitting = F.crc32(F.concat(F.lit("fit"), F.col("doc_id").cast("string")).cast("binary")) % CALIBRATION_FOLDS > 0
     known = {(r[0], r[1]): r[2] for r in rows.groupBy(fitting, "label").count().collect()}
-    if len(known) < 4:
+    if len({label for _, label in known}) < 2:
         toxic = sum(n for (_, label), n in known.items() if label) / max(1, sum(known.values()))
         return lambda texts: texts.withColumn("toxicity", F.lit(float(toxic)))
+    calibrating = ~fitting
+    if len(known) < 4:
+        fitting = calibrating = F.lit(True)
     learned = learn_insults(rows.where(fitting))
-    measured = stored(rows.select("label", fitting.alias("fitting"), _measures(F.col("text"), learned).alias("features")), "toxicity-measures")
+    measured = stored(rows.select("label", fitting.alias("fitting"), calibrating.alias("calibrating"), _measures(F.col("text"), learned).alias("features")), "toxicity-measures")
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=5).fit(measured.where("fitting"))
 
     def raw(texts: DataFrame) -> DataFrame:
         scored = trees.transform(texts)
         return scored.withColumn("raw", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction", "features")
 
-    steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="toxicity").fit(raw(measured.where("not fitting")))
+    steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="toxicity").fit(raw(measured.where("calibrating")))
     return lambda texts: steps.transform(raw(texts.withColumn("features", _measures(F.col("text"), learned)))).drop("raw")
 
 

@@ -228,6 +228,13 @@ def test_classifiers_on_held_out_rows_and_odd_texts(spark, docs, empty, operator
     assert len(unlearned) == len(rows()) and all(0 <= r.score <= 1 for r in unlearned)
 
 
+def test_toxicity_learns_from_few_toxic_labels(spark):
+    texts, labels = labelled(spark, lambda text, i, rng: f"{text} you idiot {rng.choice(['stupid', 'worthless'])} {text}")
+    few = labels.where("toxic = 0 or crc32(cast(concat('fit', doc_id) as binary)) % 4 > 0")  # none to calibrate on
+    found = toxicity.score_documents(texts, few).collect()
+    assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in found]) > 0.95
+
+
 def test_packing_places_every_piece_once(docs, empty):
     packed = packing.pack(packing.cut_documents(docs, 64, default_tokenizer(), end_id=0), 64).collect()
     wanted = expected_ids(0)
