@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import embeddings, mixing, packing, quality, simhash, site_style, sketches, token_files, toxicity, url_filter
+from logsift.llm import alignment, embeddings, mixing, neighbours, packing, quality, simhash, site_style, sketches, token_files, toxicity, url_filter
 from logsift.llm.tokens import ID_BYTES, default_tokenizer
 from logsift.session import work_dir
 from logsift.sources.tables import read_table
@@ -79,3 +79,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document."""
     return quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document."""
+    return alignment.align_documents(read_table(spark, data_dir, "documents"), alignment.default_tokenizers())
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth embedding with all others."""
+    vectors = neighbours.whole_vectors(read_table(spark, data_dir, "embeddings"))
+    return neighbours.highest_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
