@@ -15,6 +15,8 @@ from logsift.operators.rules import RuleSet
 UNKNOWN = "unknown"
 SOURCE_PREFIX = "docker:"
 BACKLOG_TAIL = 50
+# A time as a record begins with it, and the space behind it.
+RECORD_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})) "
 # A crash or a restart loop with an exit code other than 0.
 FAILED_STATUS = r"^(Exited|Restarting) \(-?0*[1-9][0-9]*\)"
 ISO_UTC_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -169,3 +171,52 @@ def container_predictions(lines: DataFrame, current: DataFrame, rules: RuleSet,
                          event_time_col="event_timestamp", processed_at_col="ingested_at",
                          carry=("container", "image", "status", "message"))
     return preds.withColumnRenamed("log_id", "line_id")
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of a stack trace to the record that they continue.
+
+    Takes lines as the source ``log_lines`` gives them. A line that begins with a time and a
+    space begins a record; every other line continues the one before it, and lines before the first
+    make one of their own, without a time. Returns source, first_line (from 1; empty lines
+    count but are dropped), lines, event_timestamp (as written) and message.
+
+    Each range of a file is searched for its records alone. Only the last beginning in a range,
+    and its number of lines, are passed on to the ranges behind it, so a large file is shared out over many tasks.
+    """
+    begins = F.col("line").rlike(RECORD_TIME)
+    marked = lines.select("source", "range_start", "line_in_range", "line", F.when(begins, F.col("line_in_range")).alias("begin"))
+    ranges = marked.groupBy("source", "range_start").agg(F.max("line_in_range").alias("count"), F.max("begin").alias("last"))
+    earlier = Window.partitionBy("source").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).select(
+        "source", "range_start", "before", F.coalesce(F.max(F.col("before") + F.col("last")).over(earlier), F.lit(0)).alias("open"))
+    inside = Window.partitionBy("source", "range_start").orderBy("line_in_range").rowsBetween(Window.unboundedPreceding, 0)
+    placed = marked.withColumn("begin", F.max("begin").over(inside)).where("line <> ''").join(ranges, ["source", "range_start"]).select(
+        "source", F.coalesce(F.col("before") + F.col("begin"), "open").alias("record"),
+        F.struct((F.col("before") + F.col("line_in_range")).alias("number"), "line").alias("line"))
+    records = placed.groupBy("source", "record").agg(F.array_sort(F.collect_list("line")).alias("found"))
+    whole = F.concat_ws("\n", F.col("found.line"))
+    timed = F.col("record") > 0
+    return records.select(
+        "source", F.col("found")[0]["number"].alias("first_line"), F.size("found").cast("long").alias("lines"),
+        F.when(timed, F.regexp_extract(whole, RECORD_TIME, 1)).alias("event_timestamp"),
+        F.when(timed, F.regexp_replace(whole, RECORD_TIME, "")).otherwise(whole).alias("message"))
+
+
+def state_at(events: DataFrame, inventory: DataFrame, time_col: str) -> DataFrame:
+    """Add the image, status and observed_at that each event's container had at ``time_col``.
+
+    That is the latest observation at or before the time (ties: larger entry_id); 'unknown' and
+    null where there is none. An event meets only the observations of its container's hour and the
+    last one before it, so the events of a busy container are spread over many tasks.
+    """
+    seen = container_observations(inventory).select(
+        F.col("name").alias("container"), _hour(F.col("observed_at")).alias("hour"), F.struct("observed_at", "entry_id", "image", "status").alias("seen"))
+    timed = events.withColumn("hour", _hour(F.col(time_col)))
+    wanted = timed.select("container", "hour").distinct().withColumn("seen", F.lit(None).cast(seen.schema["seen"].dataType))
+    earlier = Window.partitionBy("container").orderBy("hour", F.col("seen").isNotNull(), "seen").rowsBetween(Window.unboundedPreceding, 0)
+    known = wanted.union(seen).withColumn("seen", F.last("seen", ignorenulls=True).over(earlier))
+    known = known.groupBy("container", "hour").agg(F.collect_list("seen").alias("known"))
+    state = F.array_max(F.filter("known", lambda s: s["observed_at"] <= F.col(time_col)))
+    return timed.join(known, ["container", "hour"], "left").withColumn("state", state).select(
+        *events.columns, *(F.coalesce(F.col(f"state.{c}"), F.lit(UNKNOWN)).alias(c) for c in ("image", "status")), "state.observed_at")

@@ -79,6 +79,11 @@ def process_logs(logs: DataFrame, rules: RuleSet, catalog: DataFrame, *, id_col:
     )
 
 
+def name_probabilities(predictions: DataFrame, rules: RuleSet) -> DataFrame:
+    """Turn ``probabilities``, an array in the order of the rules' classes, into a map by class."""
+    return predictions.withColumn("probabilities", F.map_from_arrays(F.array(*map(F.lit, rules.classes)), "probabilities"))
+
+
 def build_alerts(predictions: DataFrame) -> DataFrame:
     """One alert record per flagged prediction; repeated lines give repeated alerts."""
     return predictions.where(F.col("alert_triggered")).select(

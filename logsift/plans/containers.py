@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.formatting import parse_event_time
 from logsift.operators import containers as ops
 from logsift.operators import reports
 from logsift.operators.monitoring import alert_flag
 from logsift.operators.rules import classify_rules
 from logsift.plans import sql_parts as sql
 from logsift.plans.monitoring import load_rules
+from logsift.sources import lines as text_lines
 from logsift.sources.tables import read_table, spread
 
 
@@ -62,6 +64,25 @@ def container_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.container_alert_summary(container_predictions(spark, data_dir))
 
 
+def container_state_at_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every container alert with the image and status that its container had at that moment."""
+    alerts = container_predictions(spark, data_dir).where("alert_triggered").select(
+        "line_id", "container", F.coalesce(parse_event_time("event_timestamp"), "processed_at").alias("alert_time"), "prediction", "confidence")
+    return ops.state_at(alerts, read_table(spark, data_dir, "container_inventory"), "alert_time")
+
+
+def assemble_stack_traces(spark: SparkSession, data_dir: str, files: Sequence[str], folder: str, range_bytes: int = text_lines.RANGE_BYTES) -> DataFrame:
+    """Classify the records in text files of container output below ``folder``, one file per container.
+
+    Lines of a stack trace belong to the record that they continue. ``data_dir`` holds the rules.
+    """
+    text_lines.register(spark)
+    lines = spark.read.format(text_lines.FORMAT).options(**text_lines.options(files, folder, range_bytes)).load()
+    records = classify_rules(ops.assemble_records(lines), load_rules(spark, data_dir), "message")
+    return records.select(F.col("source").alias("container"), "first_line", "lines", "event_timestamp", "message", "prediction", "confidence",
+                          alert_flag("confidence", "prediction").alias("alert_triggered"))
+
+
 def container_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every time a container was found crashed or restarting, the cause its own log points to.
 
@@ -143,6 +164,15 @@ SELECT container, image, prediction, count(*)::BIGINT AS lines, count(*) FILTER
   max(confidence) AS max_confidence
 FROM rows GROUP BY container, image, prediction"""
 
+CONTAINER_STATE_AT_ALERT_SQL = f"""WITH {sql.rule_grid_ctes(_CONTAINER_TEXTS)},
+a AS (
+  SELECT l.line_id, l.container, coalesce({sql.event_time_sql('p.event_timestamp')}, l.ingested_at) AS alert_time, d.prediction, d.confidence
+  FROM container_lines l JOIN ({PARSE_CONTAINER_LINES_SQL}) p USING (line_id) JOIN decided d ON d.id = l.line_id
+  WHERE d.confidence >= 0.7 AND d.prediction <> 'normal_operation')
+SELECT a.*, coalesce(o.image, 'unknown') AS image, coalesce(o.status, 'unknown') AS status, o.observed_at
+FROM a LEFT JOIN ({_OBSERVATIONS}) o ON o.name = a.container AND o.observed_at <= a.alert_time
+QUALIFY row_number() OVER (PARTITION BY a.line_id ORDER BY o.observed_at DESC NULLS LAST, o.entry_id DESC) = 1"""
+
 CONTAINER_FAILURE_CAUSES_SQL = f"""WITH {sql.rule_grid_ctes(_CONTAINER_TEXTS)},
 o AS (SELECT *, lag(observed_at) OVER (PARTITION BY name ORDER BY observed_at, entry_id) AS since FROM ({_OBSERVATIONS})),
 f AS (SELECT * FROM o WHERE regexp_matches(status, '^(Exited|Restarting) \\(-?0*[1-9][0-9]*\\)')),

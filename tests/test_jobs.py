@@ -133,8 +133,17 @@ def test_monitoring_with_a_saved_model(spark, small_dir, scratch):
         assert r["prediction"] == hybrid[r["log_id"]]["prediction"]
         assert abs(sum(r["probabilities"].values()) - 1) < 1e-9
         assert r["confidence"] == r["probabilities"][r["prediction"]] == max(r["probabilities"].values())
-    streamed = streams.replay_host_log_stream(spark, small_dir, folders=StreamFolders(f"{scratch}/stream"), model_path=f"{scratch}/model")
-    assert {(r["log_id"], r["prediction"]) for r in streamed.collect()} == {(r["log_id"], r["prediction"]) for r in out}
+    folders = StreamFolders(f"{scratch}/stream")
+    streamed = streams.replay_host_log_stream(spark, small_dir, folders=folders, model_path=f"{scratch}/model").collect()
+
+    def rows(found):
+        return sorted((r["log_id"], str({k: v for k, v in r.asDict().items() if k != "latency_ms"})) for r in found)
+
+    assert rows(streamed) == rows(out)
+    batch, stream = (spark.read.json(f"{path}/run_summary").first().asDict() for path in (f"{scratch}/run", folders.root))
+    assert stream["backend"] == batch["backend"] == "hybrid" and stream["processed_logs"] == batch["processed_logs"]
+    batch, stream = (sorted(map(str, spark.read.parquet(f"{path}/counters").collect())) for path in (f"{scratch}/run", folders.root))
+    assert stream == batch
 
 
 def test_missing_and_half_saved_models(spark, small_dir, scratch):
