@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -250,6 +251,23 @@ def test_packing_places_every_piece_once(docs, empty):
     assert packing.pack(packing.cut_documents(empty, 64, default_tokenizer(), end_id=0), 64).count() == 0
 
 
+def test_packed_sequences_keep_the_mixed_order(spark, scratch):
+    """Along the sequences, also after storage in many files, every source keeps its share of the tokens."""
+    rng = random.Random(2)
+    made = [(i, sentence(rng, rng.choice([5, 20, 60])), f"s{int(i % 10 > 6)}") for i in range(3_000)]
+    mixed = mixing.mix(spark.createDataFrame(made, "doc_id long, text string, source string"), {"s0": 1.0, "s1": 1.0}, block_chars=2_000)
+    mixed.orderBy("position", "rank").select("document.*").repartitionByRange(9, F.monotonically_increasing_id()).write.parquet(f"{scratch}/mixed")
+    pieces = packing.cut_documents(spark.read.parquet(f"{scratch}/mixed"), 256, default_tokenizer(), 0, keep_order=True)
+    source = {r[0]: r[2] for r in made}
+    packed = sorted((r.sequence_id, r.offset, source[r.doc_id], r.length) for r in packing.pack(pieces, 256).collect())
+    total, half = sum(r[3] for r in packed), sum(r[3] for r in packed if r[2] == "s1")
+    seen = ahead = 0
+    for _, _, name, length in packed:
+        seen, ahead = seen + length, ahead + length * (name == "s1")
+        if seen < 1.8 * half:  # both sources last until here
+            assert abs(ahead - seen / 2) < 0.03 * total
+
+
 def test_url_rules_and_words(spark):
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
     hosts = [f"{a}{b}.org" for a in WORDS for b in WORDS[:4]] + ["free-casino.org", "casino-bonus.net", "bonus-poker.org"]
