@@ -38,8 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack token ids into sequences: one row per piece of a document, with its ids and its place."""
-    return packing.pack(packing.cut_documents(docs, SEQUENCE_TOKENS, default_tokenizer(), PACKED_END_ID), SEQUENCE_TOKENS)
+    """Pack token ids into sequences, one row per piece of a document; ``sequence_id`` follows the order of the documents."""
+    pieces = packing.cut_documents(docs, SEQUENCE_TOKENS, default_tokenizer(), PACKED_END_ID, keep_order=True)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [
