@@ -76,7 +76,7 @@ def test_no_files(spark, scratch):
 
 def test_silence_is_told_once_and_again_on_return(spark, scratch):
     start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    hours = {"a": [0, 7, 14], "b": [0], None: [21]}
+    hours = {"a": [0, 7, 14], "b": [0], None: [6.5, 21]}
     logs = [(i, start + dt.timedelta(hours=h), source) for i, (h, source) in enumerate(sorted(((h, s) for s, hs in hours.items() for h in hs), key=lambda r: r[0]))]
     folders = StreamFolders(f"{scratch}/run")
     for log in logs:  # each row is a batch of its own
@@ -85,7 +85,7 @@ def test_silence_is_told_once_and_again_on_return(spark, scratch):
     notices = spark.read.parquet(folders.notices).groupBy("source", "silent_since", "returned_at").count().collect()
     assert all(r["count"] == 1 for r in notices)
     told = {(r.source, r.silent_since.hour, r.returned_at and r.returned_at.hour) for r in notices}
-    assert told == {("a", 0, None), ("a", 0, 7), ("a", 7, None), ("a", 7, 14), ("a", 14, None), ("b", 0, None)}
+    assert told == {("a", 0, None), ("a", 0, 7), ("a", 7, 14), ("a", 14, None), ("b", 0, None)}
     assert silences(spark, folders).count() == 4
 
 
