@@ -1,4 +1,4 @@
-"""What belongs together among alerts: incidents, and notifications with silence between them."""
+"""What belongs together among alerts: incidents, orders of causes that recur in them, and notifications with silence between."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def group_incidents(alerts: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS)
         F.array_distinct(F.transform("seen", lambda c: c["prediction"])).alias("causes"), "alerts")
 
 
+def recurring_sequences(incidents: DataFrame, support: int) -> DataFrame:
+    """Orders in which two or more causes follow one another in at least ``support`` incidents.
+
+    ``incidents`` is a stored table with ``causes``, the distinct causes of each in order of appearance; others may
+    stand between those of a sequence. ``followed_share`` tells in how many of the incidents
+    that contain all but the last cause, in this order, the last one follows.
+    """
+    total, longest = incidents.agg(F.count("*"), F.max(F.size("causes"))).first()
+    steps = incidents.select(F.transform("causes", lambda cause: F.array(cause)).alias("sequence"))
+    # The miner rounds a share of all rows up to a count, so half a row less gives exactly the support.
+    miner = PrefixSpan(minSupport=min(1.0, (support - 0.5) / max(total, 1)), maxPatternLength=max(longest or 0, 1))
+    found = miner.findFrequentSequentialPatterns(steps).select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("incidents"))
+    shorter = found.select(F.col("sequence").alias("before"), F.col("incidents").alias("begun"))
+    return found.where(F.size("sequence") > 1).join(
+        shorter, F.slice("sequence", 1, F.size("sequence") - 1) == F.col("before")).select(
+        "sequence", "incidents", (F.col("incidents") / F.col("begun")).alias("followed_share"))
+
+
 NOTICE_SCHEMA = "source string, prediction string, log_id long, at long, suppressed long"
 
 

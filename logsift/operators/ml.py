@@ -8,11 +8,12 @@ counts, so nothing is collected but the few numbers a report shows.
 
 from __future__ import annotations
 
+import functools
 import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.errors import AnalysisException
@@ -48,10 +49,14 @@ class TrainedClassifier:
     vocab_size: int  # distinct terms in the training rows
 
 
+def _tokenizer(text_col: str) -> RegexTokenizer:
+    return RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True)
+
+
 def build_pipeline(settings: ClassifierSettings, text_col: str = "log", label_col: str = "label") -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label_idx", stringOrderType="alphabetAsc"),
-        RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True),
+        _tokenizer(text_col),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=settings.features, binary=settings.binary),
         IDF(inputCol="_tf", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label_idx", predictionCol="_pred_idx",
@@ -163,6 +168,33 @@ def split_quality(scored: DataFrame, classes: list[str], split_col: str = "split
     return m.select(F.col(split_col).alias("split"), "rows", "accuracy", F.col("f1").alias("weighted_f1"), "log_loss")
 
 
+# Doubtful labels
+
+
+def contradicted_labels(labelled: DataFrame, fold: Column, folds: int, text_col: str = "log") -> DataFrame:
+    """Rows whose ``label`` is not the likeliest class: adds ``suggested`` and ``confidence``, its probability.
+
+    ``fold`` deals the rows into parts 0 to ``folds`` - 1, of which at least two must hold rows. Each part is judged
+    by a naive Bayes model of the others, so no row has a say in its own judgement. The model is made of
+    counts, which add up to the same in any order: the result does not depend on partitioning.
+    """
+    texts = labelled.withColumn("_fold", fold)
+    words = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=ClassifierSettings.features, binary=True)
+    prepared = words.transform(_tokenizer(text_col).transform(texts))
+    parts = []
+    for part in range(folds):
+        others = prepared.where(F.col("_fold") != part)
+        classes = StringIndexer(inputCol="label", outputCol="_label_idx", stringOrderType="alphabetAsc").fit(others)
+        model = NaiveBayes(featuresCol="_features", labelCol="_label_idx", predictionCol="_pred_idx",
+                           probabilityCol="_probability", rawPredictionCol="_raw").fit(classes.transform(others))
+        names = F.array(*[F.lit(c) for c in classes.labels])
+        judged = model.transform(prepared.where(F.col("_fold") == part)).withColumn("_probability", vector_to_array("_probability"))
+        parts.append(judged.withColumn("confidence", F.array_max("_probability")).withColumn(
+            "suggested", F.element_at(names, F.array_position("_probability", F.col("confidence")).cast("int"))))
+    every = functools.reduce(DataFrame.unionByName, parts)
+    return every.where("suggested <> label").select(*labelled.columns, "suggested", "confidence")
+
+
 # Persistence
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.formatting import parse_event_time
 from logsift.operators import containers as ops
 from logsift.operators import reports
-from logsift.operators.monitoring import alert_flag
+from logsift.operators.mentions import mentioned_names
+from logsift.operators.monitoring import UNKNOWN_SOURCE, alert_flag
 from logsift.operators.rules import classify_rules
 from logsift.plans import sql_parts as sql
 from logsift.plans.monitoring import load_rules
@@ -54,6 +55,17 @@ def latest_raw_logs(spark: SparkSession, data_dir: str, n: int = 25) -> DataFram
     return ops.latest_raw_logs(union_raw_logs(spark, data_dir), n)
 
 
+def mentioned_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hosts and containers name one another in their logs, and in how many lines."""
+    def named(name: Column) -> Column:
+        return F.lower(F.trim(name))
+
+    hosts = read_table(spark, data_dir, "host_logs").select("source").distinct()
+    names = hosts.union(current(spark, data_dir).select("name")).select(named(F.col("source")).alias("name")).where("name <> ''").distinct()
+    source = F.coalesce(F.nullif(named(F.coalesce("container", "source")), F.lit("")), F.lit(UNKNOWN_SOURCE))
+    return mentioned_names(spread(union_raw_logs(spark, data_dir)).select(source.alias("source"), "log"), names)
+
+
 def container_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring records of all container lines, as the container stream produces them."""
     return ops.container_predictions(spread(lines(spark, data_dir)), current(spark, data_dir), load_rules(spark, data_dir),
@@ -153,6 +165,18 @@ WHERE rank <= 25"""
 
 _CONTAINER_TEXTS = f"""SELECT line_id AS id, message AS text FROM ({PARSE_CONTAINER_LINES_SQL})"""
 
+# Every run of letters, digits, underscores and hyphens is put between marks, in lines and names
+# alike, so that a plain search finds whole names only.
+_MARKED = r"regexp_replace(lower({}), '([\pL\pN_-]+)', chr(57344) || '\1' || chr(57345), 'g')"
+
+MENTIONED_HOSTS_SQL = f"""WITH names AS (
+  SELECT DISTINCT lower(trim(name)) AS name FROM (SELECT source AS name FROM host_logs UNION ALL SELECT name FROM ({CURRENT_CONTAINERS_SQL}))
+  WHERE trim(name) <> ''),
+l AS (SELECT coalesce(nullif(lower(trim(coalesce(container, source))), ''), 'unknown') AS source, {_MARKED.format('log')} AS log
+      FROM ({UNION_RAW_LOGS_SQL}))
+SELECT source, name AS mentioned, count(*)::BIGINT AS lines
+FROM l JOIN (SELECT name, {_MARKED.format('name')} AS marked FROM names) ON contains(log, marked) AND name <> source GROUP BY ALL"""
+
 CONTAINER_ALERT_SUMMARY_SQL = f"""WITH {sql.rule_grid_ctes(_CONTAINER_TEXTS)},
 cur AS ({CURRENT_CONTAINERS_SQL}),
 parsed AS ({PARSE_CONTAINER_LINES_SQL}),

@@ -6,13 +6,14 @@ grouped aggregates, broadcast joins with small reference tables or top-n queries
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.formatting import parse_event_time, percent_text
-from logsift.operators import reports
+from logsift.operators import latency, reports
 from logsift.operators.catalog import enrich_causes as enrich_of, severity_of
 from logsift.operators.monitoring import alert_flag, process_logs, threshold_flag, with_cause_threshold
 from logsift.plans import sql_parts as sql
@@ -34,6 +35,17 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_history")
 
 
+def latency_quantiles(spark: SparkSession, data_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None,
+                      store: str | None = None) -> DataFrame:
+    """Typical and slow latencies (p50, p95, p99) per day and over the whole range of days, both ends included.
+
+    Days that the folder ``store`` lacks are summarised there first; without one, a new store is made.
+    """
+    store = store or work_dir(spark, "latency_quantiles")
+    latency.add_days(spark, history(spark, data_dir), store)
+    return latency.latency_quantiles(spark, store, first_day, last_day)
+
+
 def flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions the monitoring policy turns into alerts."""
     return history(spark, data_dir).select("pred_id", alert_flag("confidence", "prediction").alias("alert"))
