@@ -6,7 +6,8 @@ a few variants) is furniture, inside articles too; what differs from page to pag
 content. The importance of a node is 1 less the mean entropy of its texts over the pages that
 have the node: 0 if all show the same, 1 if each shows its own. Nodes of low importance are
 cut from each page, and so is a single text that most pages repeat in a node of varied ones,
-such as a notice among the paragraphs. Pages with the same texts count once, so an article
+such as a notice among the paragraphs. A heading in an article, such as "Summary", may be on every
+page: it goes only if the text below it goes. Pages with the same texts count once, so an article
 does not become furniture by being copied.
 
 Menus, forms and adverts can differ on every page and still are no content. Elements that
@@ -30,6 +31,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 NEVER_CONTENT = frozenset("head title nav footer aside form script style noscript template iframe object svg canvas button select textarea dialog menu".split())
 CONTENT = frozenset(["article", "main"])
+# Elements that the start of another one ends, and the elements in which that holds.
+ENDED_BY = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"), "article": ("nav", ""), "main": ("nav", ""),
+}
+ARTICLE_HEADING = r"(^|>)(article|main)(\.[^>]*)?>(.*>)?h[1-6](\.[^>]*)?$"
 # Class and id words of page furniture.
 FURNITURE = frozenset("""
 ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr
@@ -64,6 +71,7 @@ class _Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self.end_paragraph()
+            self.end_unclosed(*ENDED_BY.get(tag, ("", "")))
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id")).lower().split()
         dropped, article = self.open[-1][2:] if self.open else (False, False)
         named = tag not in ("html", "body") and any(FURNITURE & set(re.split("[-_]+", name)) for name in names)
@@ -86,6 +94,15 @@ class _Blocks(HTMLParser):
         if at >= 0 and self.open[at][0] == "p":
             del self.open[at:]
 
+    def end_unclosed(self, ended: str, within: str) -> None:
+        """End the innermost of the ``ended`` elements, if it is open inside the nearest element ``within`` which it belongs."""
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] in ended.split():
+                del self.open[at:]
+                return
+            if self.open[at][0] in within.split():
+                return
+
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
@@ -143,7 +160,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     parsed = stored(pages.select("page_id", "url", split_url(F.col("url"))[0].alias("host"), blocks("html").alias("blocks")), "page-blocks")
     # Stored, its size is known: if it is small, the page texts need not be shuffled to meet it.
     repeated = stored(repeated_parts(parsed), "repeated-parts")
-    kept = F.filter("blocks", lambda b: F.col("parts").isNull() | ~(
-        F.array_contains("parts", _node(b)) | F.array_contains("parts", _text(b))))
+
+    def kept(block: Column) -> Column:
+        return F.col("parts").isNull() | ~(F.array_contains("parts", _node(block)) | F.array_contains("parts", _text(block)))
+
+    def heading(block: Column) -> Column:
+        return block["path"].rlike(ARTICLE_HEADING)
+
+    def heads_kept_text(block: Column, at: Column) -> Column:
+        below = F.filter(F.slice("blocks", at + 2, F.size("blocks")), lambda b: ~heading(b))
+        return heading(block) & F.coalesce(kept(F.get(below, F.lit(0))), F.lit(False))
+
+    content = F.filter("blocks", lambda b, at: kept(b) | heads_kept_text(b, at))
     return parsed.join(repeated, "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
+        "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), " ").alias("text"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 KEPT_FRACTION = 1 / 16
 MIN_HASHES = 32
+LONGEST_WORD = 24
 LEAST, GREATEST = -(1 << 63), (1 << 63) - 1
 THRESHOLD = LEAST + int(KEPT_FRACTION * (1 << 64))
 
@@ -31,9 +32,16 @@ def sketch(text: Column) -> Column:
     """Sorted distinct hashes that stand for ``text``; a null or blank text has none.
 
     Shingles are of lower-cased words between white space; a text with fewer words than a
-    shingle is a single one.
+    shingle is a single one. What is longer than LONGEST_WORD characters is no word but text written
+    without spaces, such as Chinese: each of its characters counts as a word.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+    spaced = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+
+    def is_word(part: Column) -> Column:
+        return F.length(part) <= LONGEST_WORD
+
+    words = _let(spaced, lambda parts: F.when(F.forall(parts, is_word), parts).otherwise(
+        F.flatten(F.transform(parts, lambda part: F.when(is_word(part), F.array(part)).otherwise(F.split(part, ""))))))
 
     def hashes(word: Column) -> Column:
         shingles = F.transform(word, lambda h, i: F.xxhash64(h, *[F.get(word, i + k) for k in range(1, SHINGLE_WORDS)]))

@@ -65,7 +65,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
         fitting = ((host == name) | host.endswith("." + name)) & path.startswith(slash + start)
         return F.when(fitting, F.struct(F.lit(len(rule)).alias("length"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")))
 
-    return F.array_max(F.array(*[fits(*r) for r in rules]))
+    none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    return F.array_max(F.array(none, *[fits(*r) for r in rules]))
 
 
 def split_letters(letters: str, known: dict[str, int], total: int) -> list[str]:

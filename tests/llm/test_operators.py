@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import random
 import zlib
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -92,7 +93,7 @@ def test_simhash_groups_equal_brute_force(docs, empty):
     found = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicates(docs).collect()}
     prints = {r[0]: simhash.fingerprint(r[1], 4) for r in rows()}
     ids = sorted(prints)
-    near = [(a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    near = [(a, b) for a, b in itertools.combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
     roots = components.local_roots(len(ids), *(np.array(side, dtype=int) for side in zip(*near)))
     assert found == {(i, f"{prints[i]:016x}"): roots[i] for i in ids}
     assert prints[20] == prints[21] == prints[22] == 0
@@ -162,6 +163,29 @@ def test_sketches_find_edits(docs, empty, spark):
     assert sketches.edit_with_next(empty).count() == 0
 
 
+def test_sketches_of_texts_without_spaces(spark):
+    """The texts are random Chinese characters, made up for the test."""
+    draw = random.Random(3)
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(4000)) for _ in range(20)]
+    found = sketches.edit_with_next(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    col = sketches.F.col
+    near = found.select(sketches.containment(col("own"), col("edited_sketch")), sketches.containment(col("own"), col("next_own"))).collect()
+    assert abs(np.mean([r[0] for r in near]) - 0.75) < 0.03 and all(0.5 < r[0] < 0.95 and r[1] == 0 for r in near)
+
+
+def test_containment_estimates_the_share_of_common_shingles(docs):
+    def shingles(text: str) -> set[tuple]:
+        words = text.lower().split()
+        return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+    col = sketches.F.col
+    found = sketches.edit_with_next(docs).select("text", "edited", sketches.containment(col("own"), col("edited_sketch")).alias("near")).collect()
+    for r in found:
+        a, b = shingles(r.text), shingles(r.edited)
+        exact = len(a & b) / min(len(a), len(b)) if a and b else float(len(a) == len(b))
+        assert r.near == exact if max(len(a), len(b)) <= sketches.MIN_HASHES else abs(r.near - exact) < 0.3
+
+
 def test_merged_sketch_is_the_sketch_of_the_union(spark):
     rng = random.Random(1)
     a, b = sentence(rng, 900), sentence(rng, 700)
@@ -287,6 +311,25 @@ def test_url_rules_and_words(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_urls_without_rules(spark):
+    pages = spark.createDataFrame([(1, "http://casino.org/x"), (2, "http://garden.org/")], "page_id long, url string")
+    assert {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, []).collect()} == {1: (None, "block"), 2: (None, "allow")}
+
+
+def test_split_is_the_likeliest_of_all():
+    known = {"a": 40, "b": 5, "ab": 30, "ba": 20, "aba": 9, "bb": 1}
+
+    def chance(words: list[str]) -> float:
+        return sum(math.log(known[w] / 200) if w in known else -math.log(200) - 2.3 * len(w) for w in words)
+
+    def splits(text: str) -> list[list[str]]:
+        return [[text[:i], *rest] for i in range(1, len(text) + 1) for rest in splits(text[i:])] if text else [[]]
+
+    for letters in map("".join, itertools.product("abx", repeat=6)):
+        found = url_filter.split_letters(letters, known, 200)
+        assert "".join(found) == letters and math.isclose(chance(found), max(map(chance, splits(letters))))
+
+
 def test_url_words_are_all_known_however_rare(spark):
     word = url_filter.F.expr("translate(lpad(id, 6, '0'), '0123456789', 'bcdfghjklm')")
     common = spark.range(210_000).select(url_filter.F.explode(url_filter.F.expr("array('a', 'b', 'c')")).alias("host"), word.alias("piece"))
@@ -306,6 +349,17 @@ def test_page_text(spark):
     assert all(found[i] == f"text {i}" for i in range(20))
 
 
+def test_page_text_keeps_headings_and_closes_elements(spark):
+    site = [(i, f"http://s.org/{i}", f"<article><h2>Summary</h2><p>text {i}</p><h2>Parts</h2><h3>First</h3><p>part {i}</p>"
+             "<h2>Newsletters</h2><p>Write to us!</p></article>") for i in range(30)]
+    odd = [(100, "http://a.org/", "<article><ul><li class=ad>buy<li>one<ul><li>two<li class=ad>x</ul><li>three</ul></article>"),
+           (101, "http://b.org/", "<nav>Menu<article><table><tr><td class=ad>buy<td>four<tr><td>five</table></article>"),
+           (102, "http://c.org/", "<main><dl><dt class=ad>buy<dd>six</dl></main>")]
+    found = {r.page_id: r.text for r in site_style.extract_text(spark.createDataFrame(site + odd, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Summary text {i} Parts First part {i}" for i in range(30))
+    assert [found[i] for i in (100, 101, 102)] == ["one two three", "four five", "six"]
+
+
 def test_page_text_without_what_a_site_repeats_in_its_articles(spark):
     bar = "<ul class=tools><li>Print<li>Mail<li>Save</ul>"
     site = [(i, f"http://s.org/{i}", f"<nav>menu {i}</nav><article><p>first {i}<p>second {i}<p>Write to us!{bar}"
