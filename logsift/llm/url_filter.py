@@ -40,7 +40,7 @@ test the time today tool top town toy track trade travel video view visit voice
 woman work world your zone
 """.split()
 LONGEST_WORD = 24
-SMOOTHING = 1_000.0
+SMOOTHING = 300.0
 UNSEEN_COUNT = 0.05
 SHORTEST_WORD = min(map(len, (*UNWANTED, *ORDINARY)))
 EXAMPLES_PER_WORD = 2

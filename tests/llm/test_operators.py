@@ -316,6 +316,13 @@ def test_urls_without_rules(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in url_filter.judge_urls(pages, []).collect()} == {1: (None, "block"), 2: (None, "allow")}
 
 
+def test_a_word_of_unwanted_hosts_tells_by_itself(spark):
+    hosts = [f"{a}{b}.org" for a in WORDS for b in WORDS[:12]] + [f"{bad}{a}lucky.org" for a in WORDS for bad in ("casino", "poker")]
+    pages = spark.createDataFrame(list(enumerate(f"http://{h}/" for h in [*hosts, "lucky.net", "lucky-days.org"])), "page_id long, url string")
+    found = {r.host: (r.verdict, round(r.log_odds, 2)) for r in url_filter.judge_urls(pages, []).collect()}
+    assert (found["lucky.net"][0], found["lucky-days.org"][0], found["riverstone.org"][0]) == ("block", "block", "allow"), found
+
+
 def test_split_is_the_likeliest_of_all():
     known = {"a": 40, "b": 5, "ab": 30, "ba": 20, "aba": 9, "bb": 1}
 
