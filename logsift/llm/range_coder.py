@@ -25,7 +25,8 @@ CONTEXT_BITS = 18
 SEEN = 16
 STATES = 8 * 8 * 2 * 32
 RENEW_EVERY = 64
-LONGER = np.array([1, 2, 3, 4, 5, 6, 7, 7], dtype=np.int8)
+ADAPT_EVERY = 8
+LONGEST_HELD = 7
 WORD = np.uint64(32)
 WORD_MASK = np.uint64(0xFFFFFFFF)
 LEAST_RANGE = np.uint64(1 << 31)
@@ -50,6 +51,8 @@ class Model:
         self.right = np.ones(STATES, dtype=np.int64)
         self.tried = np.full(STATES, 3, dtype=np.int64)
         self.chance = self._chances()
+        self.guessed: list[np.ndarray] = []
+        self.held: list[np.ndarray] = []
         self.last = np.zeros(lanes, dtype=np.int64)
         self.before_last = np.zeros(lanes, dtype=np.int64)
 
@@ -64,6 +67,13 @@ class Model:
         self.total = self.ends[-1]
         self.level = np.frexp(self.counts.astype(np.float64))[1].astype(np.int16)
 
+    def _adapt(self) -> None:
+        """Take in how often the guesses since the last time were right."""
+        self.tried += np.bincount(np.concatenate(self.guessed), minlength=STATES)
+        self.right += np.bincount(np.concatenate(self.held), minlength=STATES)
+        self.guessed, self.held = [], []
+        self.chance = self._chances()
+
     def _chances(self) -> np.ndarray:
         """Probability of each state, in units of 2**-16, that the guess is right."""
         return np.clip((self.right << GUESS_BITS) // self.tried, 32, (1 << GUESS_BITS) - 32).astype(np.uint64)
@@ -78,23 +88,27 @@ class Model:
         self.one = self.last & mask
         self.two = (self.last * 40_503 + self.before_last * 30_011 + 1) & mask
         held_one, held_two = self.held_one[self.one], self.held_two[self.two]
-        from_one = self.after_one[self.one]
-        guess = np.where(held_two > 0, self.after_two[self.two], from_one)
+        from_one, from_two = self.after_one[self.one], self.after_two[self.two]
+        self.found = (from_one, held_one), (from_two, held_two)
+        guess = np.where(held_two > 0, from_two, from_one)
         self.state = self.evidence[held_two, held_one] + 32 * (guess == from_one) + self.level[guess]
         return guess, self.chance[self.state]
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         """Take in the ids that followed."""
-        self.tried += np.bincount(self.state, minlength=STATES)
-        self.right += np.bincount(self.state[hit], minlength=STATES)
-        self.chance = self._chances()
-        for context, after, held in ((self.one, self.after_one, self.held_one), (self.two, self.after_two, self.held_two)):
-            held[context] = np.where(after[context] == ids, LONGER[held[context]], 1)
+        self.guessed.append(self.state)
+        self.held.append(self.state[hit])
+        tables = (self.one, self.after_one, self.held_one), (self.two, self.after_two, self.held_two)
+        for (context, after, held), (followed, times) in zip(tables, self.found):
+            held[context] = np.where(followed == ids, np.minimum(times + 1, LONGEST_HELD), 1)
             after[context] = ids
         self.before_last, self.last = self.last, ids
         self.coded.append(ids)
         self.steps += 1
-        if self.steps % RENEW_EVERY == 0 or self.steps & (self.steps - 1) == 0:
+        early = self.steps & (self.steps - 1) == 0
+        if early or self.steps % ADAPT_EVERY == 0:
+            self._adapt()
+        if early or self.steps % RENEW_EVERY == 0:
             self._renew()
 
 
