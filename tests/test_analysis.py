@@ -143,3 +143,10 @@ def test_doubtful_labels_in_tiny_tables(spark, scratch):
     assert {(r.sample_id, r.suggested) for r in ml.contradicted_labels(rows, F.col("sample_id") - 1, 2).collect()} == {(1, "b"), (2, "a")}
     rows.write.parquet(f"{scratch}/two/labelled_logs.parquet")
     assert models.suspect_labels(spark, f"{scratch}/two").count() == 2
+
+
+def test_drift_report_looks_at_each_line_once(spark, small_dir):
+    plan = analysis.drift_report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2  # host logs and training lines
+    tokens_of_days = next(line for line in plan.splitlines() if "Generate explode" in line)
+    assert "true" in tokens_of_days  # an outer explode, which no filter repeats
