@@ -12,6 +12,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +56,11 @@ def term_model(terms: dict[str, list[str]], batch_size: int = DEFAULT_BATCH_SIZE
     """A ``CustomModel`` that gives each class the more probability, the more of its terms a text holds."""
     def make_predict_fn() -> PredictFn:
         def predict(texts: np.ndarray) -> np.ndarray:
-            lower = np.char.lower(texts.astype(str))
-            hits = np.stack([sum((np.char.find(lower, term.lower()) >= 0 for term in of), np.zeros(len(lower))) for of in terms.values()], axis=1)
+            lower = pa.array([text.lower() for text in texts], pa.large_string())  # unlike NumPy's texts, not all as long as the longest
+            hits = np.zeros((len(lower), len(terms)))
+            for column, of in enumerate(terms.values()):
+                for term in of:
+                    hits[:, column] += pc.match_substring(lower, term.lower()).to_numpy(zero_copy_only=False)
             return np.exp(hits) / np.exp(hits).sum(axis=1, keepdims=True)
 
         return predict

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logsift.operators import latency, ml
+from logsift.operators import custom, latency, ml
 from logsift.operators.incidents import recurring_sequences
 from logsift.operators.mentions import mentioned_names
 from logsift.operators.rates import rate_changes, steady_stretches
@@ -150,3 +151,14 @@ def test_drift_report_looks_at_each_line_once(spark, small_dir):
     assert plan.count("regexp_extract_all(") == 2  # host logs and training lines
     tokens_of_days = next(line for line in plan.splitlines() if "Generate explode" in line)
     assert "true" in tokens_of_days  # an outer explode, which no filter repeats
+
+
+def test_term_model_is_not_slowed_by_one_long_line():
+    predict = custom.term_model({"disk": ["Disk", "full"], "network": ["timeout"]}).make_predict_fn()
+    texts = np.array([*["disk FULL"] * 1_000, "x" * 200_000, "a timeout", ""], dtype=object)
+    tracemalloc.start()
+    found = predict(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.argmax(axis=1).tolist() == [0] * 1_001 + [1, 0]
+    assert np.allclose(found[0], np.exp([2, 0]) / np.exp([2, 0]).sum()) and most < 10_000_000
