@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 FORMAT = "log_lines"
 RANGE_BYTES = 64 << 20
 LOOK_BACK_BYTES = 1 << 16
+OPEN_BYTES = 1 << 16  # opening a file takes about as long as reading so much
 ROWS_PER_BATCH = 10_000
 LINE_END = re.compile(rb"\r\n|\r|\n")
 # range_start and line_in_range (from 1) number a file's lines without reading it from the beginning.
@@ -46,7 +47,7 @@ def register(spark: SparkSession) -> None:
 
 
 @dataclass
-class ByteRange(InputPartition):
+class ByteRange:
     """Bytes ``start`` to ``end`` of a file; ``last`` if a line without an end is to be read there as well."""
 
     source: str
@@ -84,46 +85,78 @@ def lines_in_range(file, part: ByteRange) -> list[str]:
     return [line.decode("utf-8", "replace") for line in found]
 
 
+@dataclass
+class SharedTask(InputPartition):
+    """Ranges that one task reads, one after another."""
+
+    ranges: list[ByteRange]
+
+
+def share_out(ranges: Iterable[ByteRange], most_bytes: int) -> list[SharedTask]:
+    """Give each task ranges of ``most_bytes`` in all, so that many small files don't need a task each."""
+    tasks, room = [], 0
+    for part in ranges:
+        cost = part.end - part.start + OPEN_BYTES
+        if not tasks or cost > room:
+            tasks.append(SharedTask([]))
+            room = most_bytes
+        tasks[-1].ranges.append(part)
+        room -= cost
+    return tasks
+
+
 class FileRanges:
     """What reading at once and reading as a stream have in common."""
 
     def __init__(self, options: dict[str, str]) -> None:
         self.files, self.folder, self.range_bytes = json.loads(options["files"]), options["folder"], int(options["range_bytes"])
 
-    def _open(self, source: str) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(f"{self.folder.rstrip('/')}/{source.lstrip('/')}" if self.folder else source)
+    def _open(self, sources: Sequence[str]) -> Iterator[tuple[fs.FileSystem, str]]:
+        """The store and the path there of each file."""
+        if self.folder:
+            system, folder = fs.FileSystem.from_uri(self.folder)
+            return ((system, f"{folder.rstrip('/')}/{source.lstrip('/')}") for source in sources)
+        return (fs.FileSystem.from_uri(source) for source in sources)
 
     def sizes(self) -> dict[str, int]:
         """Present size of every listed file that exists."""
-        infos = {source: system.get_file_info(path) for source in self.files for system, path in [self._open(source)]}
+        infos = {source: system.get_file_info(path) for source, (system, path) in zip(self.files, self._open(self.files))}
         return {source: info.size for source, info in infos.items() if info.type == fs.FileType.File}
 
-    def ranges(self, start: dict[str, int], end: dict[str, int], whole: bool) -> list[ByteRange]:
+    def ranges(self, start: dict[str, int], end: dict[str, int], whole: bool) -> list[SharedTask]:
         shrunk = [source for source, size in end.items() if size < start.get(source, 0)]
         if shrunk:
             raise ValueError(f"files became shorter while they were followed: {shrunk[:5]}")
-        return [ByteRange(source, at, min(at + self.range_bytes, size), whole and at + self.range_bytes >= size)
-                for source, size in end.items() for at in range(start.get(source, 0), size, self.range_bytes)]
-
-    def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
-        system, path = self._open(partition.source)
-        with system.open_input_file(path) as file:
-            found = lines_in_range(file, partition)
-        now = time.time_ns() // 1_000
-        for first in range(0, len(found), ROWS_PER_BATCH):
-            part = found[first:first + ROWS_PER_BATCH]
-            columns = [[partition.source] * len(part), [partition.start] * len(part), range(first + 1, first + len(part) + 1), [now] * len(part), part]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ARROW_SCHEMA.types)], schema=ARROW_SCHEMA)
+        return share_out((ByteRange(source, at, min(at + self.range_bytes, size), whole and at + self.range_bytes >= size)
+                          for source, size in end.items() for at in range(start.get(source, 0), size, self.range_bytes)), self.range_bytes)
+
+    def read(self, partition: SharedTask) -> Iterator[pa.RecordBatch]:
+        columns: list[list] = [[] for _ in ARROW_SCHEMA]
+        for part, (system, path) in zip(partition.ranges, self._open([part.source for part in partition.ranges])):
+            with system.open_input_file(path) as file:
+                found = lines_in_range(file, part)
+            now = time.time_ns() // 1_000
+            for first in range(0, len(found), ROWS_PER_BATCH):
+                lines = found[first:first + ROWS_PER_BATCH]
+                n = len(lines)
+                for column, values in zip(columns, ([part.source] * n, [part.start] * n, range(first + 1, first + n + 1), [now] * n, lines)):
+                    column.extend(values)
+                if len(columns[0]) >= ROWS_PER_BATCH:
+                    yield _batch(columns)
+                    columns = [[] for _ in ARROW_SCHEMA]
+        if columns[0]:
+            yield _batch(columns)
+
+
+def _batch(columns: list[list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ARROW_SCHEMA.types)], schema=ARROW_SCHEMA)
 
 
 class LinesAtOnce(FileRanges, DataSourceReader):
     """All lines that the files hold now; a last line needs no line end."""
 
-    def partitions(self) -> list[ByteRange]:
-        return self.ranges({}, self.sizes(), whole=True) or [ByteRange("", 0, 0)]
-
-    def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
-        return super().read(partition) if partition.source else iter(())
+    def partitions(self) -> list[SharedTask]:
+        return self.ranges({}, self.sizes(), whole=True) or [SharedTask([])]
 
 
 class GrowingLines(FileRanges, DataSourceStreamReader):
@@ -135,7 +168,7 @@ class GrowingLines(FileRanges, DataSourceStreamReader):
     def latestOffset(self) -> dict[str, int]:
         return self.sizes()
 
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[ByteRange]:
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[SharedTask]:
         return self.ranges(start, end, whole=False)
 
 

@@ -97,3 +97,11 @@ def test_state_is_that_of_the_time(spark):
                      spark.createDataFrame(inventory, "entry_id long, observed_at timestamp, entry string"), "at")
     assert [tuple(r) for r in found.orderBy("line_id").select("image", "status").collect()] == [
         ("unknown", "unknown"), ("img:2", "unknown"), ("img:2", "unknown"), ("img:3", "Exited (1)"), ("unknown", "unknown")]
+
+
+def test_small_files_share_tasks():
+    small = [lines.ByteRange(f"host-{i}.log", 0, 500) for i in range(10_000)]
+    large = [lines.ByteRange("large.log", at, at + lines.RANGE_BYTES) for at in range(0, 3 * lines.RANGE_BYTES, lines.RANGE_BYTES)]
+    tasks = lines.share_out([*small, *large], lines.RANGE_BYTES)
+    assert [part for task in tasks for part in task.ranges] == small + large
+    assert len(tasks) < 20 and all(len(task.ranges) == 1 for task in tasks[-3:])
