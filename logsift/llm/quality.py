@@ -14,15 +14,20 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, DoubleType
 
 from logsift.llm.measures import held_out, shares, training_rows
+from logsift.llm.storage import stored
+from logsift.operators.ranking import dense_rank_by, hash_bucket
 
 FOLDS, FOLD = 3, 1
-PAIRS = 40_000
+PARTNERS = 8
+RANKS = 1_000_000  # the threshold is exact for up to so many documents, and off by a millionth of them beyond
 STEEPEST = 30.0
 SHRINKAGE = 1e-3
 
@@ -48,45 +53,45 @@ def _measures(texts: pa.Array) -> pa.Array:
     return pa.array([measure(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
 
-def fit_preferences(differences: np.ndarray) -> np.ndarray:
-    """Weights that make the better document of each pair (better minus worse measures) win: logistic loss, by Newton's method."""
-    weights, shrink = np.zeros(differences.shape[1]), SHRINKAGE * np.eye(differences.shape[1])
-    for _ in range(25):
-        wins = 1 / (1 + np.exp(-np.clip(differences @ weights, -STEEPEST, STEEPEST)))
-        slope = differences.T @ (1 - wins) / len(differences) - shrink @ weights
-        curve = (differences * (wins * (1 - wins))[:, None]).T @ differences / len(differences) + shrink
-        step = np.linalg.solve(curve, slope)
-        weights = weights + step
-        if abs(step).max() < 1e-6:
-            break
-    return weights
+def preferences(rows: DataFrame, counts: dict[float, int]) -> DataFrame:
+    """Pairs of a good and a poor document: ``difference`` of their measures, and ``label``, 1 if it is good minus poor.
+
+    Every document of the commoner label meets PARTNERS of the other one, in turn, so all documents are in pairs.
+    """
+    common, rare = sorted(counts, key=lambda label: (-counts[label], label))
+    placed = dense_rank_by(rows.withColumn("key", F.xxhash64("doc_id")), ["key", "doc_id", "measures"], hash_bucket(F.col("key")), ["label"])
+    asking = placed.where(F.col("label") == common).select(
+        F.col("measures").alias("mine"), F.explode(F.sequence(F.col("rank"), F.col("rank") + PARTNERS - 1)).alias("turn"))
+    asked = placed.where(F.col("label") == rare).select(F.col("measures").alias("other"), F.col("rank").alias("partner"))
+    pairs = asking.withColumn("partner", F.col("turn") % counts[rare]).join(asked, "partner")
+    first = F.pmod(F.xxhash64("turn", "mine"), F.lit(2)) == 0  # half of the pairs the other way round
+    difference = F.zip_with("mine", "other", lambda x, y: F.when(first, x - y).otherwise(y - x))
+    return pairs.select(array_to_vector(difference).alias("difference"), (first == F.lit(common == 1)).cast("double").alias("label"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
-    """Learn from the labelled documents outside the held-out fold.
+    """Learn from all labelled documents outside the held-out fold.
 
     Returns a function from a text column to its score: 0 to 1, and 0.5 or more for good
     documents. Without documents of both labels every score is the share of good ones, or 1.
-    The measures of the training rows, which are bounded in number, come to the driver to be
-    paired at random.
     """
-    rows = training_rows(docs, labels, "quality", FOLDS, FOLD).select("label", _measures("text").alias("measures")).collect()
-    good = np.array([row.label == 1 for row in rows], dtype=bool)
-    if good.all() or not good.any():
-        constant = float(good.mean()) if len(good) else 1.0
+    rows = stored(training_rows(docs, labels, "quality", FOLDS, FOLD).select("doc_id", "label", _measures("text").alias("measures")), "quality-measures")
+    counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        constant = float(next(iter(counts), 1.0))
         return lambda text: F.lit(constant)
-    values = np.array([row.measures for row in rows])
-    values, good = values[order := np.lexsort(values.T)], good[order]
-    draw = np.random.default_rng(3)
-    better, worse = (draw.choice(np.flatnonzero(side), PAIRS) for side in (good, ~good))
-    weights = fit_preferences(values[better] - values[worse])
-    scores = np.sort(values @ weights)
-    cut = int((~good).sum())
-    threshold = (scores[cut - 1] + scores[cut]) / 2
+    wins = LogisticRegression(featuresCol="difference", labelCol="label", family="binomial", fitIntercept=False, standardization=False, regParam=SHRINKAGE)
+    weights = F.lit(wins.fit(stored(preferences(rows, counts), "quality-pairs")).coefficients.toArray().tolist())
+
+    def total(measures: Column) -> Column:
+        return F.aggregate(F.zip_with(measures, weights, lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+
+    n = sum(counts.values())
+    around = [(counts[0.0] - 0.5) / n, (counts[0.0] + 0.5) / n]  # the last score of as many as are poor, and the next
+    threshold = sum(rows.agg(F.percentile_approx(total(F.col("measures")), around, RANKS)).first()[0]) / 2
 
     def score(text: Column) -> Column:
-        total = F.aggregate(F.zip_with(_measures(text), F.lit(weights.tolist()), lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(-F.greatest(F.lit(-STEEPEST), F.least(F.lit(STEEPEST), total - float(threshold)))))
+        return 1 / (1 + F.exp(-F.greatest(F.lit(-STEEPEST), F.least(F.lit(STEEPEST), total(_measures(text)) - float(threshold)))))
 
     return score
 

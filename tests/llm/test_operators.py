@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from logsift.llm import components, embeddings, mixing, packing, quality, range_coder, simhash, site_style, sketches, token_files, toxicity, url_filter
+from logsift.llm import components, embeddings, measures, mixing, packing, quality, range_coder, simhash, site_style, sketches, token_files, toxicity, url_filter
 from logsift.llm.tokens import default_tokenizer
 
 WORDS = "river stone cloud market garden letter window engine winter silver bridge candle forest pocket travel".split()
@@ -253,6 +253,18 @@ def test_classifiers_on_held_out_rows_and_odd_texts(spark, docs, empty, operator
     assert len(unlearned) == len(rows()) and all(0 <= r.score <= 1 for r in unlearned)
 
 
+def test_quality_learns_from_every_labelled_document(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 5 > 0).cast("double").alias("label"),
+                                      F.array(F.col("id").cast("double")).alias("measures"))
+    labels = rows.select("doc_id", F.col("label").alias("quality"))
+    learned = measures.training_rows(rows.withColumn("text", F.lit("")), labels, "quality", quality.FOLDS, quality.FOLD)
+    assert learned.count() == labels.where(~measures.held_out(quality.FOLDS, quality.FOLD)).count()
+    pairs = quality.preferences(rows, {0.0: 6_000, 1.0: 24_000}).collect()
+    assert len(pairs) == 24_000 * quality.PARTNERS and 0.45 < np.mean([p.label for p in pairs]) < 0.55
+    few = quality.preferences(rows.where("doc_id in (5, 7)"), {0.0: 1, 1.0: 1}).collect()
+    assert {p.difference[0] * (2 * p.label - 1) for p in few} == {2.0}  # the good one, 7, minus the poor one, 5
+
+
 def test_toxicity_learns_from_few_toxic_labels(spark):
     texts, labels = labelled(spark, lambda text, i, rng: f"{text} you idiot {rng.choice(['stupid', 'worthless'])} {text}")
     few = labels.where("toxic = 0 or crc32(cast(concat('fit', doc_id) as binary)) % 4 > 0")  # none to calibrate on
