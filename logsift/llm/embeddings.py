@@ -1,9 +1,9 @@
-"""Near-duplicate embeddings: cells by spherical k-means, exact cosines within cells.
+"""Near-duplicate embeddings: cells by spherical k-means, exact cosines between near cells.
 
-Two near duplicates can lie on either side of a border between cells. A vector is therefore
-also shown to every other cell whose border is no further from it than a near duplicate can
-be, so that each vector meets all of them in the cell it belongs to. Where vectors have no
-clusters, most borders are that close; fewer cells are used then, down to comparing all pairs.
+The vectors of each cell are stored in blocks, with a centre and how far from it they reach. Two
+blocks are compared unless their centres are too far apart for a near duplicate of one to be in the
+other, so no pair is missed. Vectors without clusters leave no block out: all pairs are
+compared then. Stored and shuffled data grow only with the number of vectors, never with that of pairs.
 """
 
 from __future__ import annotations
@@ -21,12 +21,11 @@ from logsift.llm.components import connected_components, local_roots
 from logsift.llm.storage import stored
 
 SAMPLE_VECTORS = 40_000
-VECTORS_PER_CELL = 100
+VECTORS_PER_CELL = 2_000
 MAX_CELLS = 4_000
-SHOWN_CELLS = 16
-TRIED_VECTORS = 2_000
-CHUNK = 4_000
+BLOCK = 4_000
 SLICE = 1_000
+ROUNDING = 1e-6
 
 
 def _usable(vector: Column) -> Column:
@@ -35,59 +34,23 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def border_width(threshold: float) -> float:
-    """Sine of the angle between vectors of cosine ``threshold``: how far from a border a vector can have such a partner behind it."""
-    return float(np.sqrt(1 - min(1.0, max(0.0, threshold)) ** 2))
-
-
-def near_cells(unit: np.ndarray, centres: np.ndarray, border: float) -> tuple[np.ndarray, np.ndarray]:
-    """The cell each unit vector belongs to, and a matrix of the cells it is to be shown to."""
-    squares = (centres ** 2).sum(axis=1)
-    between = np.sqrt(np.maximum(0, squares[:, None] + squares - 2 * centres @ centres.T))
-    near = unit @ centres.T
-    home = near.argmax(axis=1)
-    return home, near.max(axis=1)[:, None] - near <= border * between[home] + 1e-9
-
-
-def fit_cells(vectors: DataFrame, border: float, seed: int = 11) -> np.ndarray:
+def fit_cells(vectors: DataFrame, seed: int = 11) -> np.ndarray:
     """Unit centres of cells for ``vector``, fitted on a sample of at most SAMPLE_VECTORS rows.
 
-    The number of cells follows the number of vectors up to MAX_CELLS. It is halved until a
-    vector is shown to SHOWN_CELLS cells or fewer, on average over TRIED_VECTORS of the sample.
+    Cells only decide which vectors share a block, not which are compared.
     """
     n, length = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     cells = min(MAX_CELLS, n // VECTORS_PER_CELL)
     if cells < 2:
         return np.zeros((1, length))
     sample = vectors.orderBy(F.xxhash64("vector"), "item").limit(SAMPLE_VECTORS).select(array_to_vector("vector").alias("features"))
-    sample = stored(sample, "sample")
-    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(sample)
+    model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=8, seed=seed).fit(stored(sample, "sample"))
     centres = np.array(model.clusterCenters())
-    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    tried = _unit(np.array([r.features.toArray() for r in sample.limit(TRIED_VECTORS).collect()]))
-    while near_cells(tried, centres, border)[1].sum() > SHOWN_CELLS * len(tried):
-        centres = centres[::2]
-    return centres
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def show_to_cells(vectors: DataFrame, centres: np.ndarray, border: float) -> DataFrame:
-    """One row per cell that a vector belongs to (``home``) or is near the border of."""
-    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, SLICE):
-                batch = whole.slice(first, SLICE)
-                home, shown = near_cells(_unit(_matrix(batch.column("vector"))), centres, border)
-                row, cell = np.nonzero(shown)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(name).take(pa.array(row)) for name in ("item", "copies", "vector")
-                ] + [pa.array(cell, pa.int64()), pa.array(cell == home[row])], names=["item", "copies", "vector", "cell", "home"])
-
-    return vectors.select("item", "copies", "vector").mapInArrow(
-        show, "item long, copies long, vector array<double>, cell long, home boolean")
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.Array, rows: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(float).reshape(rows, -1)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -95,42 +58,85 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def link_vectors(shown: DataFrame, threshold: float) -> DataFrame:
-    """Compare the vectors of each cell with all that are shown to it.
-
-    Returns, per linked vector and part of a cell, ``links`` (vectors of at least ``threshold``
-    cosine, itself and copies included; 0 where it is only shown) and ``root`` (a vector in
-    reach; the roots join all links). Large cells are dealt out as pairs of chunks.
+def _block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row with all ``rows``, their mean direction and the largest angle to it."""
+    whole = pa.Table.from_batches(rows).combine_chunks()
+    vectors = whole.column("vector").combine_chunks()
+    unit = _unit(_matrix(vectors, len(whole)))
+    centre = unit.mean(axis=0)
+    centre = centre / np.linalg.norm(centre) if np.linalg.norm(centre) > ROUNDING else unit[0]
+    reach = float(np.arccos(np.clip((unit @ centre).min(), -1, 1)))
+    lists = [whole.column("item").combine_chunks(), whole.column("copies").combine_chunks(), vectors.flatten(), pa.array(centre)]
+    return pa.RecordBatch.from_arrays([*(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists), pa.array([reach])],
+                                      names=["items", "copies", "vectors", "centre", "reach"])
+
+
+def blocks_of_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The rows of ``vectors`` in blocks of at most BLOCK vectors of one cell."""
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = [(_unit(_matrix(part, len(part))) @ centres.T).argmax(axis=1)
+                     for part in (batch.column("vector").slice(i, SLICE) for i in range(0, len(batch), SLICE))]
+            yield batch.append_column("cell", pa.array(np.concatenate([np.zeros(0, int), *cells]), pa.int64()))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, last = [], 0, None
+        for batch in batches:
+            cells = batch.column("cell").to_numpy()
+            ends = np.append(np.flatnonzero(np.diff(cells)) + 1, len(cells))
+            at = 0
+            while at < len(cells):
+                if waiting and (cells[at] != last or size == BLOCK):
+                    yield _block(waiting)
+                    waiting, size = [], 0
+                n = min(int(ends[np.searchsorted(ends, at, side="right")]) - at, BLOCK - size)
+                waiting.append(batch.slice(at, n))
+                last, size, at = cells[at], size + n, at + n
+        if waiting:
+            yield _block(waiting)
+
+    kind = vectors.schema["vector"].dataType.simpleString()
+    celled = vectors.select("item", "copies", "vector").mapInArrow(assign, f"item long, copies long, vector {kind}, cell long")
+    packed = celled.repartitionByRange("cell", "item").sortWithinPartitions("cell", "item").mapInArrow(
+        pack, f"items array<long>, copies array<long>, vectors {kind}, centre array<double>, reach double")
+    return stored(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+
+def link_vectors(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Compare all vectors of each two blocks that can hold a pair of at least ``threshold`` cosine.
+
+    Returns, per linked vector and pair of blocks, ``links`` (such vectors, itself and copies
+    included) and ``root`` (a vector in reach; the roots join all links).
     """
-    def chunks(rows: Column) -> Column:
-        return F.greatest(F.lit(1), F.ceil(rows / CHUNK)).cast("int")
-
-    sizes = shown.groupBy("cell").agg(chunks(F.count_if("home")).alias("asking"), chunks(F.count("item")).alias("asked"))
-    dealt = shown.join(F.broadcast(sizes), "cell")
-    asking, asked = (F.pmod(F.xxhash64("item"), F.col(n)).cast("int") for n in ("asking", "asked"))
-    homes = dealt.where("home").select(
-        "cell", asking.alias("chunk"), F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("other"),
-        "item", "copies", "vector", F.lit(True).alias("asks"))
-    others = dealt.select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("asking") - 1)).alias("chunk"), asked.alias("other"),
-        "item", "copies", "vector", F.lit(False).alias("asks"))
-
-    def compare(part: pa.Table) -> pa.Table:
-        part = part.combine_chunks()
-        asks = part.column("asks").to_numpy()
-        items, copies = part.column("item").to_numpy(), part.column("copies").to_numpy()
-        vectors = _unit(_matrix(part.column("vector").combine_chunks()))
-        asking, asked = vectors[asks], vectors[~asks].T
-        found = [np.nonzero(asking[i:i + SLICE] @ asked >= threshold) for i in range(0, len(asking), SLICE)]
-        a = np.concatenate([np.zeros(0, int), *(rows + i * SLICE for i, (rows, _) in enumerate(found))])
-        b = np.concatenate([np.zeros(0, int), *(columns for _, columns in found)])
-        names, at = np.unique(items, return_inverse=True)
-        a, b, copies = at[asks][a], at[~asks][b], copies[~asks][b]
-        links = np.bincount(a, weights=copies, minlength=len(names)).astype(np.int64)
-        linked = np.union1d(a, b)  # those only shown here too: the link may be all that joins two groups
-        return pa.table({"item": names[linked], "links": links[linked], "root": names[local_roots(len(names), a, b)[linked]]})
-
-    return homes.union(others).groupBy("cell", "chunk", "other").applyInArrow(compare, "item long, links long, root long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                a, b = ({name: batch.column(side).field(name)[i] for name in ("block", "items", "copies", "vectors")} for side in "ab")
+                yield _links(a, b, threshold)
+
+    a, b = (blocks.select(F.struct("*").alias(side)) for side in "ab")
+    cosine = F.aggregate(F.zip_with("a.centre", "b.centre", lambda x, y: x * y), F.lit(0.0), lambda sum_, x: sum_ + x)
+    apart = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))
+    near = apart <= F.col("a.reach") + F.col("b.reach") + float(np.arccos(np.clip(threshold, -1, 1))) + ROUNDING
+    return a.join(b, (F.col("a.block") <= F.col("b.block")) & near).mapInArrow(compare, "item long, links long, root long")
+
+
+def _links(a: dict[str, pa.Scalar], b: dict[str, pa.Scalar], threshold: float) -> pa.RecordBatch:
+    """Links between the vectors of two blocks, or of one block with itself."""
+    same = a["block"] == b["block"]
+    items, copies = ([side[name].values.to_numpy() for side in (a, b)] for name in ("items", "copies"))
+    asking, asked = (_unit(_matrix(pa.array([side["vectors"]]), len(names))) for side, names in zip((a, b), items))
+    found = [np.nonzero(asking[i:i + SLICE] @ asked.T >= threshold) for i in range(0, len(asking), SLICE)]
+    x = np.concatenate([rows + i * SLICE for i, (rows, _) in enumerate(found)])
+    y = np.concatenate([columns for _, columns in found])
+    names = items[0] if same else np.concatenate(items)
+    links = np.bincount(x, weights=copies[1][y], minlength=len(names))
+    if not same:
+        y = y + len(items[0])
+        links += np.bincount(y, weights=copies[0][x], minlength=len(names))
+    linked = np.flatnonzero(links)
+    roots = names[local_roots(len(names), x, y)[linked]]
+    return pa.RecordBatch.from_arrays([pa.array(names[linked]), pa.array(links[linked].astype(np.int64)), pa.array(roots)], names=["item", "links", "root"])
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -141,12 +147,11 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame
     one). Null and zero vectors and those with null or non-finite components link with
     nothing. Equal vectors are compared once. All usable vectors must have one length.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(_usable(F.col("vector")))
     items = stored(usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first")).withColumn(
         "item", F.monotonically_increasing_id()), "vectors")
-    border = border_width(threshold)
-    links = stored(link_vectors(show_to_cells(items, fit_cells(items, border), border), threshold), "links")
+    links = stored(link_vectors(blocks_of_cells(items, fit_cells(items)), threshold), "links")
     roots = connected_components(links.select(F.col("item").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "item")
     counts = links.groupBy("item").agg((F.sum("links") - 1).alias("n_links"))
     grouped = items.select("item", "vector", "first").join(counts, "item").join(roots, "item", "left").withColumn(

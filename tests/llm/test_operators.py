@@ -227,6 +227,17 @@ def test_embedding_links_across_many_cells_equal_brute_force(spark, length, spre
     assert [found[i].component_id for i in range(6_000)] == components.local_roots(6_000, a, b).tolist()
 
 
+def test_each_vector_is_stored_in_one_block(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    vectors = np.random.default_rng(3).normal(size=(330, 6))
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "item long, copies long, vector array<double>")
+    blocks = embeddings.blocks_of_cells(table, np.eye(6)[:3]).collect()
+    assert sorted(item for b in blocks for item in b["items"]) == list(range(330)) and max(len(b["items"]) for b in blocks) <= 50
+    for b in blocks:
+        unit = vectors[b["items"]] / np.linalg.norm(vectors[b["items"]], axis=1, keepdims=True)
+        assert np.allclose(np.reshape(b.vectors, (-1, 6)), vectors[b["items"]]) and np.arccos(unit @ b.centre).max() <= b.reach + 1e-6
+
+
 def labelled(spark, spoil) -> tuple:
     rng = random.Random(9)
     texts = [(i, spoil(sentence(rng, 60), i, rng) if i % 3 == 0 else sentence(rng, 60)) for i in range(400)]
