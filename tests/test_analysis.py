@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import threading
 import tracemalloc
 
 import numpy as np
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logsift.operators import custom, latency, ml
+from logsift.operators import custom, latency, ml, precedents
 from logsift.operators.incidents import recurring_sequences
 from logsift.operators.mentions import mentioned_names
 from logsift.operators.rates import rate_changes, steady_stretches
@@ -162,3 +163,23 @@ def test_term_model_is_not_slowed_by_one_long_line():
     tracemalloc.stop()
     assert found.argmax(axis=1).tolist() == [0] * 1_001 + [1, 0]
     assert np.allclose(found[0], np.exp([2, 0]) / np.exp([2, 0]).sum()) and most < 10_000_000
+
+
+def test_lines_that_differ_by_a_number_are_not_all_compared(spark, scratch, monkeypatch):
+    monkeypatch.setattr(precedents, "BLOCK", 1)
+    lines = sorted(f"{work} {n} ms" for n in range(15_000) for work in ("job took", "disk read"))  # made up for the test
+    spark.createDataFrame([(line,) for line in lines], "example string").write.parquet(f"{scratch}/lines")
+    examples = spark.read.parquet(f"{scratch}/lines")
+    precedents.word_scores(examples).write.parquet(f"{scratch}/scores")
+    limit = threading.Timer(120, spark.sparkContext.cancelAllJobs)
+    limit.start()
+    try:
+        found = precedents.most_similar(examples.withColumnRenamed("example", "text"), spark.read.parquet(f"{scratch}/scores"), f"{scratch}/search", 3)
+        rows = found.where("rank <= 3").collect()
+    finally:
+        limit.cancel()
+    best = {(row.text, row.rank): row.example for row in rows}
+    assert len(rows) == len(best) == 3 * len(lines)
+    for work, other in (("job took", "disk read"), ("disk read", "job took")):
+        first = next(line for line in lines if line.startswith(work))
+        assert [best[f"{work} 77 ms", rank] for rank in (1, 2, 3)] == [f"{work} 77 ms", f"{other} 77 ms", first]
