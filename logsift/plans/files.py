@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift import schemas
@@ -47,15 +46,12 @@ def write_predictions_jsonl(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def read_text_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write host log lines as the plain text files collectors find, one folder per log file, and read them back.
+    """Write host log lines as the plain text files collectors find, one per log file, and read them back.
 
     A long log file is spread over several text files, each a range of log ids.
     """
     root = f"{out_dir or work_dir(spark, 'read_text_logs')}/text_logs"
-    logs = read_table(spark, data_dir, "host_logs").select(
-        F.regexp_replace("file_path", "[^A-Za-z0-9_.-]", "_").alias("file"), "log_id", F.coalesce("log", F.lit("")).alias("value"))
-    (logs.repartitionByRange("file", "log_id").sortWithinPartitions("file", "log_id").select("file", "value")
-     .write.partitionBy("file").text(root))
+    files.write_text_logs(read_table(spark, data_dir, "host_logs"), root)
     return files.read_text_logs(spark, [root])
 
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +19,7 @@ from pyspark.sql import types as T
 
 from logsift.functions.formatting import parse_event_time, utc_date
 from logsift.operators.ranking import dense_rank_by
+from logsift.session import work_dir
 from logsift.sources.landing import not_landed
 
 # Marker for null in CSV files, so an empty string ("") and a null stay apart.
@@ -20,6 +27,7 @@ CSV_NULL = "\\N"
 ESCAPED_NULL = r"^\\+N\z"
 # Microsecond timestamps with an offset, so JSON round trips keep every digit.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+WRITE_BYTES = 1 << 16
 
 
 def _missing(exc: AnalysisException) -> bool:
@@ -108,10 +116,37 @@ def read_jsonl(spark: SparkSession, folder: str, schema: T.StructType) -> DataFr
 # Plain text log files
 
 
+def write_text_logs(logs: DataFrame, folder: str) -> None:
+    """Write the texts ``log`` of each ``file_path`` in order of ``log_id`` to a plain text file named after that path.
+
+    Each task has its own folder below ``folder``, so folders don't multiply with log files and are listed side
+    by side. A long log file is spread over several tasks, each with a range of log ids.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        part = f"{root}/{TaskContext.get().partitionId()}"
+        system.create_dir(part)
+        rows = (row for batch in batches for row in zip(batch.column("file_path").to_pylist(), batch.column("log").to_pylist()))
+        names = set()
+        for file_path, texts in groupby(rows, itemgetter(0)):
+            name = re.sub("[^A-Za-z0-9_.-]", "_", file_path)
+            while name in names:  # of another path that differs in replaced characters only
+                name += "_"
+            names.add(name)
+            with system.open_output_stream(f"{part}/file={name}", buffer_size=WRITE_BYTES) as file:
+                for _, text in texts:
+                    file.write(f"{text or ''}\n".encode())
+        yield pa.RecordBatch.from_pydict({"files": [len(names)]})
+
+    ordered = logs.select("file_path", "log_id", "log").repartitionByRange("file_path", "log_id").sortWithinPartitions("file_path", "log_id")
+    ordered.mapInArrow(write, "files long").collect()
+
+
 def read_text_logs(spark: SparkSession, paths: Sequence[str], ingested_at=None) -> DataFrame:
     """Lines of many log files, each stripped of surrounding white space and tagged with its file.
 
-    Columns ``file_path, line_no, ingested_at, log``. Paths that do not exist are skipped;
+    Columns ``file_path, line_no, ingested_at, log``. Of a folder, the files in all folders
+    below it are read as well. Paths that do not exist are skipped;
     blank lines are kept (as ''). ``line_no`` is the zero-based position of the line in its
     file: lines are numbered inside each split of the file (a split is read in order by one
     task) and offset by the sizes of the earlier splits, so a large file is never funnelled
@@ -126,12 +161,15 @@ def read_text_logs(spark: SparkSession, paths: Sequence[str], ingested_at=None)
             present.append(p)
     if not present:
         return spark.createDataFrame([], "file_path string, line_no long, ingested_at timestamp, log string")
-    raw = spark.read.text(present).select(
+    raw = spark.read.option("recursiveFileLookup", True).text(present).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
         "value")
-    numbered = dense_rank_by(raw, [F.col("block"), F.col("seq")], F.col("block"), ["file_path"], "line_no")
+    path = work_dir(spark, "text_lines")  # numbering reads the lines twice, and opening many small files takes long
+    raw.write.parquet(path)
+    lines = spark.read.schema(raw.schema).parquet(path)
+    numbered = dense_rank_by(lines, [F.col("block"), F.col("seq")], F.col("block"), ["file_path"], "line_no")
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
     return numbered.select(
         "file_path", "line_no", stamp.alias("ingested_at"),

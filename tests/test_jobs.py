@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 import shutil
 
 import numpy as np
@@ -326,6 +327,27 @@ def test_text_log_files(spark, small_dir, scratch):
     assert file_ops.read_text_logs(spark, [f"{scratch}/missing"]).count() == 0
 
 
+def test_text_logs_of_many_files_share_folders(spark, scratch):
+    paths = [f"/var/log/host-{i}/syslog" for i in range(150)] + ["/var/log_a", "/var/log/a"]  # the last two get the same name
+    rows = [(i, paths[i % len(paths)], None if i % 7 == 0 else f" line {i} ") for i in range(900)]
+    spark.createDataFrame(rows, "log_id long, file_path string, log string").write.parquet(f"{scratch}/host_logs.parquet")
+    found = files.read_text_logs(spark, scratch, f"{scratch}/out").collect()
+    assert sum(1 for _ in os.walk(f"{scratch}/out/text_logs")) < 20
+    by_file = {}
+    for r in sorted(found, key=lambda r: r.line_no):
+        by_file.setdefault(r.file_path, []).append(r.log)
+    wanted = {}
+    for _, path, log in rows:
+        wanted.setdefault(path, []).append((log or "").strip())
+    together = {}
+    for path in sorted(by_file, key=lambda path: int(path.split("/")[-2])):  # a log file can go on in the next folder
+        together.setdefault(path.split("/")[-1].rstrip("_"), []).extend(by_file[path])
+    assert set(together) == {"file=" + re.sub("[^A-Za-z0-9_.-]", "_", path) for path in paths}
+    for i in range(150):
+        assert together[f"file=_var_log_host-{i}_syslog"] == wanted[paths[i]]
+    assert sorted(together["file=_var_log_a"]) == sorted(wanted["/var/log_a"] + wanted["/var/log/a"])
+
+
 def test_encoding_shuffles_input_rows_once(spark, small_dir, scratch):
     vocab_path = f"{scratch}/vocab"
     dataset.build_vocab(spark, small_dir).write.parquet(vocab_path)
