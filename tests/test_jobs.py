@@ -327,6 +327,21 @@ def test_text_log_files(spark, small_dir, scratch):
     assert file_ops.read_text_logs(spark, [f"{scratch}/missing"]).count() == 0
 
 
+def test_texts_are_read_once_for_all_candidates(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        read.add(1)
+        return f"{'disk full' if i % 2 else 'link down'} {i}"
+
+    rows = spark.range(60).select(text("id").alias("log"), (F.col("id") % 2).cast("string").alias("label"))
+    one, other = ml.fit_classifiers(rows, [ml.ClassifierSettings(max_iter=5), ml.ClassifierSettings(max_iter=5, binary=True)])
+    assert read.value == 60
+    assert one.vocab_size == other.vocab_size == 64 and other.settings.binary
+    assert ml.score(rows, other).where("prediction <> label").count() == 0
+
+
 def test_text_logs_of_many_files_share_folders(spark, scratch):
     paths = [f"/var/log/host-{i}/syslog" for i in range(150)] + ["/var/log_a", "/var/log/a"]  # the last two get the same name
     rows = [(i, paths[i % len(paths)], None if i % 7 == 0 else f" line {i} ") for i in range(900)]
