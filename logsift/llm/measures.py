@@ -35,12 +35,12 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int, most: int | None = None) -> DataFrame:
-    """Texts and labels (0 or 1, as double) to learn from: all labelled documents outside the fold, or ``most`` of them.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int, most: int | None = None, column: str = "text") -> DataFrame:
+    """``column`` and labels (0 or 1, as double) to learn from: all labelled documents outside the fold, or ``most`` of them.
 
     These are taken in the order of a hash of their doc_id, so the choice is the same every time.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).where(
         F.col("label").isin(0.0, 1.0) & F.col("doc_id").isNotNull() & ~held_out(folds, fold))
     chosen = known if most is None else known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label")
+    return docs.select("doc_id", column).join(chosen, "doc_id").select("doc_id", column, "label")

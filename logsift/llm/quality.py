@@ -69,13 +69,18 @@ def preferences(rows: DataFrame, counts: dict[float, int]) -> DataFrame:
     return pairs.select(array_to_vector(difference).alias("difference"), (first == F.lit(common == 1)).cast("double").alias("label"))
 
 
+def training_measures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, ``measures`` and ``label`` of the documents to learn from. Texts are measured where they are read and never shuffled."""
+    return training_rows(docs.select("doc_id", _measures("text").alias("measures")), labels, "quality", FOLDS, FOLD, column="measures")
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """Learn from all labelled documents outside the held-out fold.
 
     Returns a function from a text column to its score: 0 to 1, and 0.5 or more for good
     documents. Without documents of both labels every score is the share of good ones, or 1.
     """
-    rows = stored(training_rows(docs, labels, "quality", FOLDS, FOLD).select("doc_id", "label", _measures("text").alias("measures")), "quality-measures")
+    rows = stored(training_measures(docs, labels), "quality-measures")
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         constant = float(next(iter(counts), 1.0))

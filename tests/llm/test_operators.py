@@ -276,6 +276,12 @@ def test_quality_learns_from_every_labelled_document(spark):
     assert {p.difference[0] * (2 * p.label - 1) for p in few} == {2.0}  # the good one, 7, minus the poor one, 5
 
 
+def test_quality_shuffles_measures_instead_of_texts(docs):
+    rows = quality.training_measures(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("ArrowEvalPython")  # from the result down to the tables
+
+
 def test_toxicity_learns_from_few_toxic_labels(spark):
     texts, labels = labelled(spark, lambda text, i, rng: f"{text} you idiot {rng.choice(['stupid', 'worthless'])} {text}")
     few = labels.where("toxic = 0 or crc32(cast(concat('fit', doc_id) as binary)) % 4 > 0")  # none to calibrate on
