@@ -80,19 +80,19 @@ class Model:
 
     def size(self, ids: np.ndarray) -> np.ndarray:
         """Order-0 frequency of ``ids`` when the frequencies were last renewed."""
-        return self.ends[ids] - self.starts[ids]
+        return self.ends.take(ids) - self.starts.take(ids)
 
     def guess(self) -> tuple[np.ndarray, np.ndarray]:
         """The best guess of each lane's next id, and its probability in units of 2**-16."""
         mask = (1 << CONTEXT_BITS) - 1
         self.one = self.last & mask
         self.two = (self.last * 40_503 + self.before_last * 30_011 + 1) & mask
-        held_one, held_two = self.held_one[self.one], self.held_two[self.two]
-        from_one, from_two = self.after_one[self.one], self.after_two[self.two]
+        held_one, held_two = self.held_one.take(self.one), self.held_two.take(self.two)
+        from_one, from_two = self.after_one.take(self.one), self.after_two.take(self.two)
         self.found = (from_one, held_one), (from_two, held_two)
         guess = np.where(held_two > 0, from_two, from_one)
-        self.state = self.evidence[held_two, held_one] + 32 * (guess == from_one) + self.level[guess]
-        return guess, self.chance[self.state]
+        self.state = self.evidence.take(8 * held_two + held_one) + 32 * (guess == from_one) + self.level.take(guess)
+        return guess, self.chance.take(self.state)
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
         """Take in the ids that followed."""
@@ -122,7 +122,7 @@ class _Writer:
     def __init__(self, lanes: int, steps: int) -> None:
         self.low = np.zeros(lanes, dtype=np.uint64)
         self.range = np.full(lanes, BELOW_TOP, dtype=np.uint64)
-        self.words = np.zeros((lanes, 2 * steps + 4), dtype=np.uint64)
+        self.words = np.zeros((2 * steps + 4, lanes), dtype=np.uint64)  # lanes advance about equally: a step writes few rows
         self.used = np.ones(lanes, dtype=np.int64)  # word 0 takes a carry out of the first
 
     def put(self, lanes: np.ndarray | slice, low: np.ndarray, size: np.ndarray) -> None:
@@ -131,13 +131,13 @@ class _Writer:
         self.range[lanes] = size
         over = np.flatnonzero(self.low >> TOP)
         if len(over):
-            self.words[over, self.used[over] - 1] += np.uint64(1)
+            self.words[self.used[over] - 1, over] += np.uint64(1)
             self.low[over] &= BELOW_TOP
         self.shift(np.flatnonzero(self.range < LEAST_RANGE))
 
     def shift(self, lanes: np.ndarray) -> None:
         low = self.low[lanes]
-        self.words[lanes, self.used[lanes]] = low >> KEPT_LOW
+        self.words[self.used[lanes], lanes] = low >> KEPT_LOW
         self.used[lanes] += 1
         self.low[lanes] = (low << WORD) & BELOW_TOP
         self.range[lanes] <<= WORD
@@ -147,11 +147,12 @@ class _Writer:
         every = np.arange(len(self.low))
         self.shift(every)
         self.shift(every)
-        for k in range(int(self.used.max()) - 1, 0, -1):
-            self.words[:, k - 1] += self.words[:, k] >> WORD
-        kept = np.arange(self.words.shape[1]) < self.used[:, None]
+        longest = int(self.used.max())
+        for k in range(longest - 1, 0, -1):
+            self.words[k - 1] += self.words[k] >> WORD
+        kept = np.arange(longest) < self.used[:, None]
         kept[:, 0] = False
-        return (self.words[kept] & WORD_MASK).astype("<u4"), (self.used - 1).astype("<u4")
+        return (self.words[:longest] & WORD_MASK).astype("<u4").T[kept], (self.used - 1).astype("<u4")
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -172,7 +173,7 @@ def encode(ids: np.ndarray) -> bytes:
         missed = np.flatnonzero(~hit)
         if len(missed):
             unit, symbol = out.range[missed] // model.total, row[missed]
-            out.put(missed, unit * model.starts[symbol], unit * model.size(symbol))
+            out.put(missed, unit * model.starts.take(symbol), unit * model.size(symbol))
         model.learn(row, hit)
     words, used = out.finish()
     return np.array([alphabet], dtype="<u4").tobytes() + used.tobytes() + words.tobytes()
@@ -213,7 +214,7 @@ def decode(data: bytes, n: int) -> np.ndarray:
         if len(missed):
             unit = size[missed] // model.total
             symbol = np.searchsorted(model.ends, value[missed] // unit, side="right")
-            value[missed] -= unit * model.starts[symbol]
+            value[missed] -= unit * model.starts.take(symbol)
             size[missed] = unit * model.size(symbol)
             refill()
             ids[missed] = symbol
