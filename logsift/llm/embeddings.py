@@ -25,6 +25,7 @@ VECTORS_PER_CELL = 2_000
 MAX_CELLS = 4_000
 BLOCK = 4_000
 SLICE = 1_000
+PAIRS = 50_000
 ROUNDING = 1e-6
 
 
@@ -49,8 +50,8 @@ def fit_cells(vectors: DataFrame, seed: int = 11) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def _matrix(vectors: pa.Array, rows: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(float).reshape(rows, -1)
+def _matrix(components: pa.Array, rows: int) -> np.ndarray:
+    return components.to_numpy().astype(float).reshape(rows, -1)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -62,7 +63,7 @@ def _block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
     """One row with all ``rows``, their mean direction and the largest angle to it."""
     whole = pa.Table.from_batches(rows).combine_chunks()
     vectors = whole.column("vector").combine_chunks()
-    unit = _unit(_matrix(vectors, len(whole)))
+    unit = _unit(_matrix(vectors.flatten(), len(whole)))
     centre = unit.mean(axis=0)
     centre = centre / np.linalg.norm(centre) if np.linalg.norm(centre) > ROUNDING else unit[0]
     reach = float(np.arccos(np.clip((unit @ centre).min(), -1, 1)))
@@ -75,7 +76,7 @@ def blocks_of_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     """The rows of ``vectors`` in blocks of at most BLOCK vectors of one cell."""
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [(_unit(_matrix(part, len(part))) @ centres.T).argmax(axis=1)
+            cells = [(_unit(_matrix(part.flatten(), len(part))) @ centres.T).argmax(axis=1)
                      for part in (batch.column("vector").slice(i, SLICE) for i in range(0, len(batch), SLICE))]
             yield batch.append_column("cell", pa.array(np.concatenate([np.zeros(0, int), *cells]), pa.int64()))
 
@@ -121,14 +122,27 @@ def link_vectors(blocks: DataFrame, threshold: float) -> DataFrame:
     return a.join(b, (F.col("a.block") <= F.col("b.block")) & near).mapInArrow(compare, "item long, links long, root long")
 
 
+def _similar(asking: np.ndarray, asked: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Rows of ``asking`` above those rows of ``asked`` with which their cosine is at least ``threshold``.
+
+    Products in single precision, which take a fraction of the time, first leave out what is
+    below it by more than their rounding. Double precision decides about the others.
+    """
+    rough, others = asking.astype(np.float32), asked.astype(np.float32).T
+    likely = np.float32(threshold - (asked.shape[1] + 4) * np.finfo(np.float32).eps)
+    for i in range(0, len(asking), SLICE):
+        near = np.flatnonzero(rough[i:i + SLICE] @ others >= likely)
+        for j in range(0, len(near), PAIRS):
+            x, y = np.divmod(near[j:j + PAIRS], len(asked))
+            yield np.stack([x + i, y])[:, np.einsum("ij,ij->i", asking[x + i], asked[y]) >= threshold]
+
+
 def _links(a: dict[str, pa.Scalar], b: dict[str, pa.Scalar], threshold: float) -> pa.RecordBatch:
     """Links between the vectors of two blocks, or of one block with itself."""
     same = a["block"] == b["block"]
     items, copies = ([side[name].values.to_numpy() for side in (a, b)] for name in ("items", "copies"))
-    asking, asked = (_unit(_matrix(pa.array([side["vectors"]]), len(names))) for side, names in zip((a, b), items))
-    found = [np.nonzero(asking[i:i + SLICE] @ asked.T >= threshold) for i in range(0, len(asking), SLICE)]
-    x = np.concatenate([rows + i * SLICE for i, (rows, _) in enumerate(found)])
-    y = np.concatenate([columns for _, columns in found])
+    asking, asked = (_unit(_matrix(side["vectors"].values, len(names))) for side, names in zip((a, b), items))
+    x, y = np.concatenate([np.empty((2, 0), int), *_similar(asking, asked, threshold)], axis=1)
     names = items[0] if same else np.concatenate(items)
     links = np.bincount(x, weights=copies[1][y], minlength=len(names))
     if not same:

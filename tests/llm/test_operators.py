@@ -6,9 +6,12 @@ import hashlib
 import itertools
 import math
 import random
+import time
+import timeit
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -227,6 +230,28 @@ def test_embedding_links_across_many_cells_equal_brute_force(spark, length, spre
     assert [found[i].component_id for i in range(6_000)] == components.local_roots(6_000, a, b).tolist()
 
 
+def made_up_block(rng: np.random.Generator, number: int, size: int = 2_000, length: int = 64) -> dict[str, pa.Scalar]:
+    items = np.arange(size) + number * size
+    lists = {"items": items, "copies": np.ones(size, int), "vectors": rng.normal(size=size * length).astype(np.float32)}
+    return {"block": pa.scalar(number)} | {name: pa.array([values])[0] for name, values in lists.items()}
+
+
+def test_comparing_blocks_takes_little_more_than_their_product():
+    rng = np.random.default_rng(4)
+    a, b = made_up_block(rng, 0), made_up_block(rng, 1)
+    left, right = (side["vectors"].values.to_numpy().astype(float).reshape(-1, 64) for side in (a, b))
+    compared, multiplied = (min(timeit.repeat(job, timer=time.process_time, number=1, repeat=5))
+                            for job in (lambda: embeddings._links(a, b, 0.95), lambda: left @ right.T >= 0.95))
+    assert compared < 4 * multiplied
+
+
+def test_cosines_next_to_the_threshold_are_judged_in_double_precision():
+    angles = np.arccos(0.95) + np.array([-1e-9, 1e-9, -1e-3, 1e-3])
+    asked = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    found = np.concatenate(list(embeddings._similar(np.array([[1.0, 0.0]]), asked, 0.95)), axis=1)
+    assert found.tolist() == [[0, 0], [0, 2]]
+
+
 def test_each_vector_is_stored_in_one_block(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 50)
     vectors = np.random.default_rng(3).normal(size=(330, 6))
