@@ -15,6 +15,8 @@ ID_BYTES = 4
 SEPARATOR = "\x01"
 WORDS_PER_CALL = 4_000
 SLICE_BYTES = 16_000_000
+KNOWN_WORDS = 400_000
+KNOWN_BYTES = 32
 SPECIAL_TOKEN = "<|"
 WORD_END = "</w>"
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -31,7 +33,8 @@ class TextEncoder:
     Such a vocabulary never joins characters across a space, so the ids of a text are the
     ids of its space-separated words in a row. Each slice of texts therefore encodes every
     distinct word once and copies the ids to where the word stands, which in running text
-    saves most of the tokenizer's work. The vocabulary is in lower case and splits a word
+    saves most of the tokenizer's work. Words that a slice repeats are remembered with their ids
+    for the slices after it, up to KNOWN_WORDS of at most KNOWN_BYTES. The vocabulary is in lower case and splits a word
     from the full stop or comma behind it, so both are done beforehand to have fewer
     distinct words; the ids stay the same.
     """
@@ -45,6 +48,8 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
@@ -84,21 +89,40 @@ class TextEncoder:
         texts = pc.if_else(pc.match_substring(texts, SPECIAL_TOKEN), texts, pc.ascii_lower(texts))
         lists = pc.split_pattern(pc.replace_substring_regex(texts, f"([{LATIN_LETTERS}])([.,] )", r"\1 \2"), " ")
         words = lists.flatten().dictionary_encode()
-        plain = pc.utf8_is_alpha(words.dictionary).to_numpy(zero_copy_only=False)
-        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
-        distinct, n = words.dictionary.take(pa.array(order)).to_pylist(), int(plain.sum())
-        coded = [encode(distinct[i:min(stop, i + WORDS_PER_CALL)])
-                 for encode, first, stop in ((self._encode_letters, 0, n), (self._encode_words, n, len(distinct)))
-                 for i in range(first, stop, WORDS_PER_CALL)]
-        lengths = np.concatenate([n for _, n in coded])
-        table = pa.LargeListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64()), pa.array(np.concatenate([i for i, _ in coded])))
-        codes = np.argsort(order)[words.indices.to_numpy()]
+        table, places = self._ids_of(words.dictionary, np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary)) > 1)
+        codes = places[words.indices.to_numpy()]
         ids = table.take(pa.array(codes)).flatten().to_numpy()
+        lengths = np.diff(table.offsets.to_numpy())
         ends = np.concatenate([[0], np.cumsum(lengths[codes])])
         per_text = np.diff(ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()])
         return ids, per_text
 
+    def _ids_of(self, words: pa.Array, repeated: np.ndarray) -> tuple[pa.LargeListArray, np.ndarray]:
+        """Lists of ids, and where among them those of each of the distinct ``words`` are.
+
+        Words that are new are encoded, and remembered if ``repeated``.
+        """
+        places = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        plain = pc.utf8_is_alpha(words.take(pa.array(new))).to_numpy(zero_copy_only=False)
+        new, n = np.concatenate([new[plain], new[~plain]]), int(plain.sum())
+        places[new] = len(self.known) + np.arange(len(new))
+        distinct = words.take(pa.array(new))
+        texts = distinct.to_pylist()
+        coded = [encode(texts[i:min(stop, i + WORDS_PER_CALL)])
+                 for encode, first, stop in ((self._encode_letters, 0, n), (self._encode_words, n, len(texts)))
+                 for i in range(first, stop, WORDS_PER_CALL)]
+        ids = np.concatenate([np.empty(0, np.uint32), *(i for i, _ in coded)])
+        ends = np.cumsum(np.concatenate([[0], *(n for _, n in coded)]))
+        found = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(ids))
+        table = pa.concat_arrays([self.known_ids, found])
+        short = pc.binary_length(distinct).to_numpy() <= KNOWN_BYTES
+        kept = pa.array(np.flatnonzero(repeated[new] & short)[:KNOWN_WORDS - len(self.known)])
+        if len(kept):
+            self.known = pa.concat_arrays([self.known, distinct.take(kept)])
+            self.known_ids = pa.concat_arrays([self.known_ids, found.take(kept)])
+        return table, places
+
 
 @cache
 def text_encoder(tokenizer_file: str) -> TextEncoder:

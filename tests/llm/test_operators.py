@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from logsift.llm import components, embeddings, measures, mixing, packing, quality, range_coder, simhash, site_style, sketches, token_files, toxicity, url_filter
-from logsift.llm.tokens import default_tokenizer
+from logsift.llm.tokens import TextEncoder, default_tokenizer
 
 WORDS = "river stone cloud market garden letter window engine winter silver bridge candle forest pocket travel".split()
 CLASHING = ("fingerprint", "row", "size", "position", "label", "score", "document", "root", "range", "features", "sequence_id")
@@ -230,6 +230,19 @@ def test_embedding_links_across_many_cells_equal_brute_force(spark, length, spre
     assert [found[i].component_id for i in range(6_000)] == components.local_roots(6_000, a, b).tolist()
 
 
+def test_words_that_repeat_are_encoded_once(monkeypatch):
+    encoder, sent = TextEncoder(default_tokenizer()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: sent.append(text) or encode(text))
+    texts = ["river stone x-ray river stone x-ray", None, "", "stone lantern river x-ray élan"]
+    whole = [encode(text or "").tolist() for text in texts]
+    for _ in range(3):
+        (ids, counts), = encoder.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == whole
+    assert sum("river" in text for text in sent) == sum("x-ray" in text for text in sent) == 1
+    assert len(encoder.known) == len(encoder.known_ids)
+
+
 def made_up_block(rng: np.random.Generator, number: int, size: int = 2_000, length: int = 64) -> dict[str, pa.Scalar]:
     items = np.arange(size) + number * size
     lists = {"items": items, "copies": np.ones(size, int), "vectors": rng.normal(size=size * length).astype(np.float32)}
