@@ -5,6 +5,8 @@ Every input line here is made up for the test.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,3 +153,12 @@ def test_alert_filter_runs_each_pattern_once(spark, small_dir):
     plan = build_alerts(predictions(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
     # 18 of the 46 rules need a boundary check; each appears once in the plan.
     assert plan.count("RLIKE") == 18
+
+
+@pytest.mark.parametrize("classify", [rule_ops.classify_explicit, rule_ops.classify_rules])
+def test_generated_code_is_short_enough_to_be_compiled(spark, small_dir, rules, classify, capsys):
+    """The JVM only interprets methods of over 8,000 bytes, which takes several times as long."""
+    logs = spark.read.parquet(f"{small_dir}/host_logs.parquet").select("log_id", "log")
+    classify(logs, rules).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000
